@@ -1,0 +1,188 @@
+"""Runnable jobs over a data folder: each function takes a SparkSession and the folder holding the
+input tables (``{root}/{table}.parquet``) and returns the job's result as a DataFrame.
+
+Jobs that load targets write them under a new folder inside the session's shared folder
+(``spark.checkpoint.dir``) and return the target as read back.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tabulon.operators import extract as X
+from tabulon.operators import files, layout, replies
+from tabulon.plans.ingest import ITEM_COLUMNS, PROJECT_COLUMNS, SECTION_COLUMNS, IngestRun
+from tabulon.session import run_dir
+from tabulon.sources.tables import Tables
+from tabulon.sources.targets import insert_if_absent, read_target
+
+# Run stamp used when the caller gives none, so that a rerun reproduces its rows exactly.
+DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+
+
+# ---- files and paths --------------------------------------------------------------------------
+def workbook_scan(spark: SparkSession, root: str) -> DataFrame:
+    return files.workbook_scan(Tables(spark, root).landed_files())
+
+
+def latest_file_versions(spark: SparkSession, root: str) -> DataFrame:
+    return files.latest_file_versions(Tables(spark, root).landed_files())
+
+
+def late_landings(spark: SparkSession, root: str) -> DataFrame:
+    return files.late_landings(Tables(spark, root).landed_files())
+
+
+def duplicate_content_files(spark: SparkSession, root: str) -> DataFrame:
+    return files.duplicate_content_files(Tables(spark, root).landed_files())
+
+
+def path_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).paths
+
+
+def project_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return files.project_id_collisions(IngestRun(spark, root).paths)
+
+
+def new_projects(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).new_projects
+
+
+# ---- sheets and rule layouts ------------------------------------------------------------------
+def sheet_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return layout.sheet_profile(t.sheets(), t.cells())
+
+
+def sheet_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    t = Tables(spark, root)
+    return layout.sheet_preview(t.sheets(), t.cells(), n)
+
+
+def header_detect(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return layout.header_detect(t.sheets(), t.cells())
+
+
+def column_roles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return layout.column_roles(t.sheets(), t.cells())
+
+
+def section_extract(spark: SparkSession, root: str) -> DataFrame:
+    run = IngestRun(spark, root)
+    return layout.section_extract(run.sheets, run.cells, run.paths)
+
+
+def project_info_extract(spark: SparkSession, root: str) -> DataFrame:
+    run = IngestRun(spark, root)
+    return layout.project_info_extract(run.current, run.sheets, run.cells)
+
+
+# ---- model replies ----------------------------------------------------------------------------
+def layout_reply_parse(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return replies.layout_reply_parse(t.layout_replies(), t.sheets()).select(*replies.LAYOUT_COLUMNS)
+
+
+def project_reply_parse(spark: SparkSession, root: str) -> DataFrame:
+    return replies.project_reply_parse(Tables(spark, root).project_replies())
+
+
+def model_usage_summary(spark: SparkSession, root: str) -> DataFrame:
+    return replies.model_usage_summary(Tables(spark, root).layout_replies())
+
+
+# ---- item extraction (model layouts) ----------------------------------------------------------
+def required_fields_gate(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).gate
+
+
+def header_resolve(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).resolved
+
+
+def body_rows(spark: SparkSession, root: str) -> DataFrame:
+    return X.body_rows(IngestRun(spark, root).body)
+
+
+def item_extract(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).extracted
+
+
+def heading_merge(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).merged
+
+
+def item_cost_gate(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).cost_gate
+
+
+def item_normalize(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).normalized
+
+
+def schema_conform(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).conform
+
+
+def orphan_check(spark: SparkSession, root: str) -> DataFrame:
+    return IngestRun(spark, root).orphans
+
+
+def priced_items(spark: SparkSession, root: str) -> DataFrame:
+    """Which priced items do the sheets contain, with their full descriptions? Rule layouts to
+    typed items, without ids or targets."""
+    return IngestRun(spark, root, layouts="rules").normalized
+
+
+# ---- loads and reports ------------------------------------------------------------------------
+def load_projects(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The projects target after inserting this run's new projects (stored rows unchanged)."""
+    run = IngestRun(spark, root, run_ts=run_ts)
+    path = os.path.join(run_dir(spark, "projects"), "projects")
+    run.stored_projects.select(*PROJECT_COLUMNS).write.mode("append").parquet(path)
+    insert_if_absent(spark, run.project_rows, path, ["project_id"])
+    return read_target(spark, path).select(*PROJECT_COLUMNS)
+
+
+def load_sections(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    run = IngestRun(spark, root, run_ts=run_ts)
+    path = os.path.join(run_dir(spark, "sections"), "sections")
+    insert_if_absent(spark, run.section_rows, path, ["section_id"])
+    return read_target(spark, path, run.section_rows).select(*SECTION_COLUMNS)
+
+
+def load_items(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    run = IngestRun(spark, root, run_ts=run_ts)
+    path = os.path.join(run_dir(spark, "items"), "items")
+    insert_if_absent(spark, run.item_rows, path, ["item_id"])
+    return read_target(spark, path, run.item_rows).select(*ITEM_COLUMNS)
+
+
+def sheet_report(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return IngestRun(spark, root, run_ts=run_ts).sheet_report()
+
+
+def file_report(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return IngestRun(spark, root, run_ts=run_ts).file_report()
+
+
+def reject_counts(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return IngestRun(spark, root, run_ts=run_ts).reject_counts()
+
+
+def boq_ingest(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Batch ingest with the model's layouts; returns the items target."""
+    out = IngestRun(spark, root, run_ts=run_ts).run(run_dir(spark, "ingest"))
+    return out["items"].select(*ITEM_COLUMNS)
+
+
+def boq_ingest_rules(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Batch ingest with rule layouts and sections; returns the items target."""
+    out = IngestRun(spark, root, layouts="rules", run_ts=run_ts).run(run_dir(spark, "ingest-rules"))
+    return out["items"].select(*ITEM_COLUMNS)
