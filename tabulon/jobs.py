@@ -11,13 +11,14 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulon.operators import extract as X
-from tabulon.operators import files, layout, replies
+from tabulon.operators import files, layout, replies, search
 from tabulon.plans.ingest import ITEM_COLUMNS, PROJECT_COLUMNS, SECTION_COLUMNS, IngestRun
 from tabulon.session import run_dir
 from tabulon.sources.tables import Tables
-from tabulon.sources.targets import insert_if_absent, read_target
+from tabulon.sources.targets import insert_if_absent, read_target, write_table
 
 # Run stamp used when the caller gives none, so that a rerun reproduces its rows exactly.
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -186,3 +187,88 @@ def boq_ingest_rules(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAU
     """Batch ingest with rule layouts and sections; returns the items target."""
     out = IngestRun(spark, root, layouts="rules", run_ts=run_ts).run(run_dir(spark, "ingest-rules"))
     return out["items"].select(*ITEM_COLUMNS)
+
+
+# ---- item search and index --------------------------------------------------------------------
+def items_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    return search.items_csv_scan(Tables(spark, root).item_exports())
+
+
+def embeddable_filter(spark: SparkSession, root: str) -> DataFrame:
+    return search.embeddable_filter(items_csv_scan(spark, root))
+
+
+def embed_text(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) -> DataFrame:
+    return search.embed_text(embeddable_filter(spark, root), dim)
+
+
+def search_documents(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) -> DataFrame:
+    embeddable = embeddable_filter(spark, root)
+    return search.search_documents(embeddable, search.embed_text(embeddable, dim))
+
+
+def search_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_key_collisions(items_csv_scan(spark, root))
+
+
+def _index_build(spark: SparkSession, root: str, dim: int):
+    """Scan, filter, embed and write the documents twice into a new, initially empty index."""
+    scanned = items_csv_scan(spark, root)
+    if scanned.isEmpty():
+        raise ValueError("the item export has no rows; nothing is indexed")
+    embeddable = search.embeddable_filter(scanned)
+    folder = run_dir(spark, "index")
+    docs = write_table(search.search_documents(embeddable, search.embed_text(embeddable, dim)),
+                       os.path.join(folder, "documents"))
+    n_docs = docs.count()
+    if n_docs == 0:
+        raise ValueError("no documents to index")
+    index, results = None, []
+    for attempt in range(2):
+        snapshot, written = search.index_upsert(index, docs, n_docs, dim)
+        index = write_table(snapshot, os.path.join(folder, f"snapshot-{attempt}"))
+        results.append(written.withColumn("run_id", F.lit(f"upload-{attempt}")))
+    write_results = write_table(results[0].unionByName(results[1]), os.path.join(folder, "write_results"))
+    summary = write_table(search.batch_health(write_results), os.path.join(folder, "run_summary"))
+    return index, write_results, summary
+
+
+def index_upsert(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) -> DataFrame:
+    index, _, _ = _index_build(spark, root, dim)
+    return index
+
+
+def item_index_build(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) -> DataFrame:
+    """Indexing job: item export to an index snapshot, upload results and a run verdict."""
+    index, _, _ = _index_build(spark, root, dim)
+    return index
+
+
+def batch_health(spark: SparkSession, root: str) -> DataFrame:
+    results = Tables(spark, root).upload_results().withColumnRenamed("doc_key", "id")
+    return search.batch_health(results)
+
+
+def _search_inputs(spark: SparkSession, root: str):
+    docs = search.search_documents(embeddable_filter(spark, root))
+    return docs, Tables(spark, root).search_queries()
+
+
+def vector_topk(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) -> DataFrame:
+    docs, probes = _search_inputs(spark, root)
+    return search.vector_topk(docs, probes, dim)
+
+
+def vector_ann(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) -> DataFrame:
+    docs, probes = _search_inputs(spark, root)
+    return search.vector_ann(docs, probes, dim)
+
+
+def keyword_search(spark: SparkSession, root: str) -> DataFrame:
+    docs, probes = _search_inputs(spark, root)
+    return search.keyword_search(docs, probes)
+
+
+def hybrid_search(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) -> DataFrame:
+    docs, probes = _search_inputs(spark, root)
+    return search.hybrid_search(search.keyword_search(docs, probes), search.vector_topk(docs, probes, dim), probes)
