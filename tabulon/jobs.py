@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators import extract as X
-from tabulon.operators import files, layout, replies, search
+from tabulon.operators import analytics, entities, files, layout, replies, search
 from tabulon.plans.ingest import ITEM_COLUMNS, PROJECT_COLUMNS, SECTION_COLUMNS, IngestRun
 from tabulon.session import run_dir
+from tabulon.sources import items_csv
 from tabulon.sources.tables import Tables
 from tabulon.sources.targets import insert_if_absent, read_target, write_table
 
@@ -112,11 +113,11 @@ def body_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_extract(spark: SparkSession, root: str) -> DataFrame:
-    return IngestRun(spark, root).extracted
+    return IngestRun(spark, root).extracted.select(*X.EXTRACT_COLUMNS)
 
 
 def heading_merge(spark: SparkSession, root: str) -> DataFrame:
-    return IngestRun(spark, root).merged
+    return IngestRun(spark, root).merged.select(*X.EXTRACT_COLUMNS)
 
 
 def item_cost_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +125,7 @@ def item_cost_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_normalize(spark: SparkSession, root: str) -> DataFrame:
-    return IngestRun(spark, root).normalized
+    return IngestRun(spark, root).normalized.select(*X.NORMALIZED_COLUMNS)
 
 
 def schema_conform(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +139,7 @@ def orphan_check(spark: SparkSession, root: str) -> DataFrame:
 def priced_items(spark: SparkSession, root: str) -> DataFrame:
     """Which priced items do the sheets contain, with their full descriptions? Rule layouts to
     typed items, without ids or targets."""
-    return IngestRun(spark, root, layouts="rules").normalized
+    return IngestRun(spark, root, layouts="rules").normalized.select(*X.NORMALIZED_COLUMNS)
 
 
 # ---- loads and reports ------------------------------------------------------------------------
@@ -272,3 +273,77 @@ def keyword_search(spark: SparkSession, root: str) -> DataFrame:
 def hybrid_search(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) -> DataFrame:
     docs, probes = _search_inputs(spark, root)
     return search.hybrid_search(search.keyword_search(docs, probes), search.vector_topk(docs, probes, dim), probes)
+
+
+# ---- reports over loaded targets --------------------------------------------------------------
+def _loaded(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> IngestRun:
+    """A model-layout ingest run whose project, section and item rows equal the targets after
+    loading into empty section and item targets."""
+    return IngestRun(spark, root, run_ts=run_ts)
+
+
+def unit_normalize_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.unit_normalize_report(_loaded(spark, root).item_rows)
+
+
+def unit_rate_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.unit_rate_stats(_loaded(spark, root).item_rows)
+
+
+def rate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rate_outliers(_loaded(spark, root).item_rows)
+
+
+def top_cost_items(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_cost_items(_loaded(spark, root).item_rows)
+
+
+def total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.total_mismatch(_loaded(spark, root).item_rows)
+
+
+def project_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
+    run = _loaded(spark, root)
+    return analytics.project_cost_rollup(run.item_rows, run.section_rows)
+
+
+def discipline_cost_summary(spark: SparkSession, root: str) -> DataFrame:
+    run = _loaded(spark, root)
+    return analytics.discipline_cost_summary(run.item_rows, run.section_rows, run.paths)
+
+
+def empty_projects(spark: SparkSession, root: str) -> DataFrame:
+    run = _loaded(spark, root)
+    projects = run.stored_projects.select("project_id").unionByName(run.project_rows.select("project_id"))
+    return analytics.empty_projects(projects, run.section_rows, run.item_rows, run.paths, run.stored_projects)
+
+
+def unit_rate_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.unit_rate_quantiles_approx(items_csv_scan(spark, root))
+
+
+def distinct_descriptions_approx(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.distinct_descriptions_approx(items_csv_scan(spark, root))
+
+
+def entity_keys(spark: SparkSession, root: str) -> DataFrame:
+    run = _loaded(spark, root)
+    projects = run.stored_projects.select(*PROJECT_COLUMNS).unionByName(run.project_rows)
+    return entities.entity_keys(projects, run.section_rows, run.item_rows)
+
+
+def entity_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Entity keys upserted twice into a new store snapshot, partitioned by kind and partition key."""
+    keyed = entity_keys(spark, root)
+    folder = run_dir(spark, "entities")
+    first = write_table(entities.entity_upsert(keyed), os.path.join(folder, "snapshot-0"), ["kind", "partition_key"])
+    second = write_table(entities.entity_upsert(keyed, first), os.path.join(folder, "snapshot-1"), ["kind", "partition_key"])
+    return second.select("kind", "partition_key", "row_key", "source_id", "n_refused")
+
+
+def items_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Load the items target, export it as CSV and read the files back as text."""
+    items = load_items(spark, root)
+    path = os.path.join(run_dir(spark, "items-csv"), "items")
+    items_csv.write_items_csv(items, path)
+    return items_csv.read_items_csv(spark, path)

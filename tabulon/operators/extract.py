@@ -127,10 +127,11 @@ def body_rows(body: DataFrame) -> DataFrame:
     return body.select(*ROW_KEY, "source_row")
 
 
-def item_extract(body: DataFrame) -> DataFrame:
+def item_extract(body: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Raw item text of body rows that have a description, in workbooks with a project id.
     ``body`` carries project_id and sheet_name (see body_values' context)."""
-    return body.where(F.col("description").isNotNull() & F.col("project_id").isNotNull()).select(*EXTRACT_COLUMNS)
+    return body.where(F.col("description").isNotNull() & F.col("project_id").isNotNull()) \
+        .select(*EXTRACT_COLUMNS, *keep)
 
 
 def heading_merge(extracted: DataFrame) -> DataFrame:
@@ -157,11 +158,16 @@ def heading_merge(extracted: DataFrame) -> DataFrame:
     merged = (F.when(F.col("prefix") == "", own)
               .when(own == "", F.col("prefix"))
               .otherwise(F.concat_ws(" ", "prefix", own)))
-    return with_prefix.withColumn("description", merged).select(*EXTRACT_COLUMNS)
+    keep = [c for c in extracted.columns if c not in EXTRACT_COLUMNS]
+    return with_prefix.withColumn("description", merged).select(*EXTRACT_COLUMNS, *keep)
 
 
-def item_cost_gate(merged: DataFrame) -> DataFrame:
-    """Accept an item only with a finite numeric total (commas ignored) and a project id."""
+GATE_RESULT_COLUMNS = [*ROW_KEY, "accepted", "reason", "total_value"]
+
+
+def with_cost_gate(merged: DataFrame) -> DataFrame:
+    """Add the cost-gate verdict to merged items: accepted only with a finite numeric total
+    (commas ignored) and a project id; reason says why not; total_value is the exact total."""
     t = total_text("total_cost")
     valid = is_number_text(t)
     reason = (
@@ -169,20 +175,22 @@ def item_cost_gate(merged: DataFrame) -> DataFrame:
         .when(~valid, F.lit("invalid_total"))
         .when(F.col("project_id").isNull(), F.lit("missing_id"))
     )
-    return merged.select(
-        *ROW_KEY,
-        (valid & F.col("project_id").isNotNull()).alias("accepted"),
-        reason.alias("reason"),
-        F.when(valid, t.try_cast("decimal(38,2)")).alias("total_value"),
+    return (
+        merged.withColumn("accepted", valid & F.col("project_id").isNotNull())
+        .withColumn("reason", reason)
+        .withColumn("total_value", F.when(valid, t.try_cast("decimal(38,2)")))
     )
 
 
-def item_normalize(merged: DataFrame, gate: DataFrame) -> DataFrame:
-    """Typed accepted items: unparseable quantity and rate become 0 (commas not accepted), null
-    texts become '', a unit 'nan' becomes ''."""
-    accepted = gate.where("accepted").select(*ROW_KEY, "total_value")
+def item_cost_gate(merged: DataFrame) -> DataFrame:
+    return with_cost_gate(merged).select(*GATE_RESULT_COLUMNS)
+
+
+def item_normalize(gated: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Typed accepted items (rows of with_cost_gate): unparseable quantity and rate become 0
+    (commas not accepted), null texts become '', a unit 'nan' becomes ''."""
     unit = F.col("unit")
-    return merged.join(accepted, ROW_KEY).select(
+    return gated.where("accepted").select(
         *ROW_KEY, "source_row", "project_id", "sheet_name",
         F.coalesce("item_number", F.lit("")).alias("item_number"),
         F.coalesce("description", F.lit("")).alias("description"),
@@ -190,6 +198,7 @@ def item_normalize(merged: DataFrame, gate: DataFrame) -> DataFrame:
         F.when(unit.isNull() | (unit == "nan"), F.lit("")).otherwise(unit).alias("unit"),
         F.coalesce(parse_decimal(strip_ws("unit_rate"), 2), F.lit(0).cast("decimal(38,2)")).alias("unit_rate"),
         F.col("total_value").alias("total_cost"),
+        *keep,
     )
 
 
@@ -198,8 +207,8 @@ TEXT_LIMITS = [("project_id", 100), ("sheet_name", 100), ("item_number", 50), ("
 DECIMAL_LIMITS = [("quantity", "1e14"), ("unit_rate", "1e16"), ("total_cost", "1e16")]
 
 
-def schema_conform(items: DataFrame) -> DataFrame:
-    """The list of target rules each typed item breaks, in column order; valid when none."""
+def with_conform(items: DataFrame) -> DataFrame:
+    """Add the list of target rules each typed item breaks, in column order; valid when none."""
     checks = []
     for name, limit in TEXT_LIMITS:
         too_long = F.coalesce(utf16_length(name) > limit, F.lit(False))
@@ -208,5 +217,9 @@ def schema_conform(items: DataFrame) -> DataFrame:
         checks.append(F.when(too_long, F.lit(name)))
     for name, bound in DECIMAL_LIMITS:
         checks.append(F.when(F.coalesce(F.abs(F.col(name)) >= F.lit(bound).cast("decimal(38,0)"), F.lit(False)), F.lit(name)))
-    violations = F.array_compact(F.array(*checks))
-    return items.select(*ROW_KEY, (F.size(violations) == 0).alias("valid"), violations.alias("violations"))
+    return items.withColumn("violations", F.array_compact(F.array(*checks))) \
+        .withColumn("valid", F.size("violations") == 0)
+
+
+def schema_conform(items: DataFrame) -> DataFrame:
+    return with_conform(items).select(*ROW_KEY, "valid", "violations")

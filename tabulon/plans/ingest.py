@@ -152,30 +152,48 @@ class IngestRun:
     def plan(self) -> DataFrame:
         return X.sheet_plan(self.sheet_context, self.resolved)
 
-    # ---- items -----------------------------------------------------------------------------
+    # ---- items ----------------------------------------------------------------------------
     @cached_property
     def body(self) -> DataFrame:
-        return X.body_values(self.cells, self.plan, context=["project_id", "sheet_name"])
+        return X.body_values(self.cells, self.plan, context=["project_id", "sheet_name", "content_hash"])
 
     @cached_property
     def extracted(self) -> DataFrame:
-        return X.item_extract(self.body)
+        """Item text rows, carrying the workbook version for ids."""
+        return X.item_extract(self.body, keep=["content_hash"])
 
     @cached_property
     def merged(self) -> DataFrame:
         return X.heading_merge(self.extracted)
 
+    @cached_property
+    def gated(self) -> DataFrame:
+        return X.with_cost_gate(self.merged)
+
     @cached_property
     def cost_gate(self) -> DataFrame:
-        return X.item_cost_gate(self.merged)
+        return self.gated.select(*X.GATE_RESULT_COLUMNS)
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return X.item_normalize(self.merged, self.cost_gate)
+        return X.item_normalize(self.gated, keep=["content_hash"])
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        """Typed items with their schema violations and, for schema-valid ones, orphan reason."""
+        parents = self.parent_projects.withColumn("has_parent", F.lit(True))
+        section_keys = self.section_candidates.select(*SHEET_KEY).withColumn("has_section", F.lit(True))
+        return (
+            X.with_conform(self.normalized)
+            .join(parents, "project_id", "left")
+            .join(section_keys, SHEET_KEY, "left")
+            .withColumn("orphan_reason", F.when(F.col("valid"), F.when(F.col("has_parent").isNull(), F.lit("no_project"))
+                                                .when(F.col("has_section").isNull(), F.lit("no_section"))))
+        )
 
     @cached_property
     def conform(self) -> DataFrame:
-        return X.schema_conform(self.normalized)
+        return self.checked.select(*ROW_KEY, "valid", "violations")
 
     # ---- sections and orphans --------------------------------------------------------------
     @cached_property
@@ -184,7 +202,7 @@ class IngestRun:
         ctx = self.sheet_context
         if self.mode == "model":
             details = self.accepted.select(*SHEET_KEY, "section_name", "discipline",
-                                           F.col("cost").cast("decimal(18,2)").alias("cost"))
+                                           F.round(F.col("cost").try_cast("decimal(38,6)"), 2).try_cast("decimal(18,2)").alias("cost"))
         else:
             details = layout.section_extract(self.sheets, self.cells, self.paths).select(
                 *SHEET_KEY, "section_name", "discipline", "cost")
@@ -209,16 +227,8 @@ class IngestRun:
             .select(F.lit("section").alias("kind"), *SHEET_KEY, F.lit(None).cast("int").alias("row_idx"),
                     F.when(F.col("has_parent").isNull(), F.lit("no_project")).alias("reason"))
         )
-        section_keys = self.section_candidates.select(*SHEET_KEY).withColumn("has_section", F.lit(True))
-        items = (
-            self.normalized.select(*ROW_KEY, "project_id")
-            .join(self.conform.where("valid").select(*ROW_KEY), ROW_KEY, "left_semi")
-            .join(parents, "project_id", "left")
-            .join(section_keys, SHEET_KEY, "left")
-            .select(F.lit("item").alias("kind"), *ROW_KEY,
-                    F.when(F.col("has_parent").isNull(), F.lit("no_project"))
-                    .when(F.col("has_section").isNull(), F.lit("no_section")).alias("reason"))
-        )
+        items = self.checked.where("valid").select(F.lit("item").alias("kind"), *ROW_KEY,
+                                                   F.col("orphan_reason").alias("reason"))
         return sections.unionByName(items).select("kind", *ROW_KEY, F.col("reason").isNull().alias("valid"), "reason")
 
     # ---- rows to load ----------------------------------------------------------------------
@@ -251,26 +261,24 @@ class IngestRun:
     @cached_property
     def item_rows(self) -> DataFrame:
         ts = self._stamp()
-        good = self.orphans.where((F.col("kind") == "item") & F.col("valid")).select(*ROW_KEY)
         return (
-            self.normalized.join(good, ROW_KEY, "left_semi")
-            .join(self.sheet_context.select(*SHEET_KEY, "content_hash"), SHEET_KEY)
+            self.checked.where(F.col("valid") & F.col("orphan_reason").isNull())
             .select(item_id().alias("item_id"), "project_id", section_id().alias("section_id"), "sheet_name",
                     "source_row", "item_number", "description",
-                    F.col("quantity").cast("decimal(18,4)").alias("quantity"), "unit",
-                    F.col("unit_rate").cast("decimal(18,2)").alias("unit_rate"),
-                    F.col("total_cost").cast("decimal(18,2)").alias("total_cost"),
+                    F.col("quantity").try_cast("decimal(18,4)").alias("quantity"), "unit",
+                    F.col("unit_rate").try_cast("decimal(18,2)").alias("unit_rate"),
+                    F.col("total_cost").try_cast("decimal(18,2)").alias("total_cost"),
                     ts.alias("processed_at"), *ROW_KEY)
         )
 
     @cached_property
     def rejects(self) -> DataFrame:
         """Every merged item that does not load, with the stage and reason that stopped it."""
-        gate = self.cost_gate.where(~F.col("accepted")).select(*ROW_KEY, F.lit("cost_gate").alias("stage"), "reason")
-        schema = self.conform.where(~F.col("valid")).select(
+        gate = self.gated.where(~F.col("accepted")).select(*ROW_KEY, F.lit("cost_gate").alias("stage"), "reason")
+        schema = self.checked.where(~F.col("valid")).select(
             *ROW_KEY, F.lit("schema").alias("stage"), F.array_join("violations", ",").alias("reason"))
-        orphan = self.orphans.where((F.col("kind") == "item") & ~F.col("valid")).select(
-            *ROW_KEY, F.lit("orphan").alias("stage"), "reason")
+        orphan = self.checked.where(F.col("orphan_reason").isNotNull()).select(
+            *ROW_KEY, F.lit("orphan").alias("stage"), F.col("orphan_reason").alias("reason"))
         return gate.unionByName(schema).unionByName(orphan)
 
     # ---- reports ---------------------------------------------------------------------------
@@ -338,17 +346,18 @@ class IngestRun:
         """Per file: items merged, lost at each check, and loaded; the parts add up to n_merged."""
         loaded = self.item_rows if loaded_items is None else loaded_items
         merged = self.merged.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_merged"))
-        gate = self.cost_gate.groupBy("file_path").agg(
+        gate = self.gated.groupBy("file_path").agg(
             F.count_if(F.col("reason") == "missing_total").alias("n_missing_total"),
             F.count_if(F.col("reason") == "invalid_total").alias("n_invalid_total"),
             F.count_if(F.col("reason") == "missing_id").alias("n_missing_id"))
-        schema = self.conform.groupBy("file_path").agg(F.count_if(~F.col("valid")).alias("n_schema"))
-        orphan = self.orphans.where(F.col("kind") == "item").groupBy("file_path").agg(F.count_if(~F.col("valid")).alias("n_orphan"))
+        checks = self.checked.groupBy("file_path").agg(
+            F.count_if(~F.col("valid")).alias("n_schema"),
+            F.count_if(F.col("orphan_reason").isNotNull()).alias("n_orphan"))
         n_loaded = loaded.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_loaded"))
         zero = F.lit(0).cast("bigint")
         cols = ["n_missing_total", "n_invalid_total", "n_missing_id", "n_schema", "n_orphan", "n_loaded"]
         out = merged.join(self.paths.where(F.col("status") == "ok").select("file_path"), "file_path", "left_semi")
-        for t in (gate, schema, orphan, n_loaded):
+        for t in (gate, checks, n_loaded):
             out = out.join(t, "file_path", "left")
         return out.select("file_path", F.col("n_merged").cast("bigint").alias("n_merged"),
                           *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in cols])
