@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,13 +85,23 @@ def sparse_vectors(texts: DataFrame, key: str, text_col: str, dim: int) -> DataF
     return counts.select(key, "bucket", (F.col("n") / norm).cast("float").cast("double").alias("weight"))
 
 
+def _densify(dim: int):
+    """Arrow-batched scatter of (buckets, weights) into dense float vectors of length ``dim``."""
+
+    @F.pandas_udf("array<float>")
+    def densify(buckets: pd.Series, weights: pd.Series) -> pd.Series:
+        out = np.zeros((len(buckets), dim), dtype=np.float32)
+        for i, (b, w) in enumerate(zip(buckets, weights)):
+            out[i, np.asarray(b, dtype=np.int64)] = np.asarray(w, dtype=np.float32)
+        return pd.Series(list(out))
+
+    return densify
+
+
 def dense_vector(sparse: DataFrame, key: str, dim: int) -> DataFrame:
     """(key, content_vector array<float> of length dim) from sparse rows."""
-    return (
-        sparse.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("bucket", F.col("weight").cast("float")))).alias("m"))
-        .select(key, F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                                 lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0).cast("float"))).alias("content_vector"))
-    )
+    grouped = sparse.groupBy(key).agg(F.collect_list("bucket").alias("b"), F.collect_list("weight").alias("w"))
+    return grouped.select(key, _densify(dim)(F.col("b"), F.col("w")).alias("content_vector"))
 
 
 def embed_text(embeddable: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
