@@ -347,3 +347,10 @@ def items_csv_export(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(run_dir(spark, "items-csv"), "items")
     items_csv.write_items_csv(items, path)
     return items_csv.read_items_csv(spark, path)
+
+
+def layout_agreement(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    sheets, cells = t.sheets(), t.cells()
+    return layout.layout_agreement(layout.header_detect(sheets, cells), layout.column_roles(sheets, cells),
+                                   replies.layout_reply_parse(t.layout_replies(), sheets))

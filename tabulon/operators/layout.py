@@ -315,3 +315,24 @@ def sheet_preview(sheets: DataFrame, cells: DataFrame, n: int = 20) -> DataFrame
                 F.coalesce(F.array_join(F.transform("lines", lambda e: e["line"]), "\n"), F.lit("")).alias("preview"),
                 F.when(F.col("lines").isNull(), F.lit(0)).otherwise(F.size("lines")).cast("int").alias("n_lines"))
     )
+
+
+def layout_agreement(rule_headers: DataFrame, rule_roles: DataFrame, model_layouts: DataFrame) -> DataFrame:
+    """Rule layout against model layout for every sheet both describe: header rows and field sets."""
+    rule_fields = rule_roles.groupBy(*SHEET_KEY).agg(F.array_sort(F.collect_set("field")).alias("rule_fields"))
+    model = model_layouts.select(
+        *SHEET_KEY,
+        F.when(F.col("status") == "ok", F.col("header_row")).alias("model_header_row"),
+        F.array_sort(F.array_distinct(F.transform(F.coalesce("mapping", F.array()), lambda e: e["field"]))).alias("model_fields"),
+    )
+    empty = F.array().cast("array<string>")
+    return (
+        rule_headers.select(*SHEET_KEY, F.col("header_row").alias("rule_header_row"))
+        .join(model, SHEET_KEY)
+        .join(rule_fields, SHEET_KEY, "left")
+        .select(*SHEET_KEY, "rule_header_row", "model_header_row",
+                F.col("rule_header_row").eqNullSafe(F.col("model_header_row")).alias("same_header"),
+                F.coalesce("rule_fields", empty).alias("rule_fields"),
+                F.coalesce(F.filter("model_fields", lambda f: f.isNotNull()), empty).alias("model_fields"))
+        .withColumn("same_fields", F.col("rule_fields") == F.col("model_fields"))
+    )
