@@ -363,12 +363,25 @@ class IngestRun:
                           *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in cols])
 
     # ---- the whole job ---------------------------------------------------------------------
+    def materialize(self, folder: str) -> None:
+        """Write the run's layouts, gated items and item ledger under ``folder`` and use the
+        written tables from here on: every load and report reads them instead of recomputing the
+        chain, and a lost executor recomputes from these files, not from the raw cells."""
+        if "layouts" not in self.__dict__:
+            self.__dict__["layouts"] = write_table(self.layouts, os.path.join(folder, "layouts"))
+        if "gated" not in self.__dict__:
+            self.__dict__["gated"] = write_table(self.gated, os.path.join(folder, "gated"))
+            self.__dict__["merged"] = self.__dict__["gated"]
+        if "checked" not in self.__dict__:
+            self.__dict__["checked"] = write_table(self.checked, os.path.join(folder, "checked"))
+
     def run(self, target: str) -> dict[str, DataFrame]:
         """Load projects, sections and items into the targets under ``target`` (parents first) and
         write this run's reports and rejects. Returns the targets and reports as read back."""
         spark = self.spark
         run_tag = self.run_ts.strftime("%Y%m%dT%H%M%S") if self.run_ts else "run"
         scratch = os.path.join(target, "_runs", run_tag)
+        self.materialize(os.path.join(scratch, "work"))
         projects_path = os.path.join(target, "projects")
         sections_path = os.path.join(target, "sections")
         items_path = os.path.join(target, "items")
