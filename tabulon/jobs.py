@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators import extract as X
-from tabulon.operators import analytics, entities, files, layout, replies, search
+from tabulon.operators import analytics, entities, files, layout, learn, replies, search
 from tabulon.plans.ingest import ITEM_COLUMNS, PROJECT_COLUMNS, SECTION_COLUMNS, IngestRun
 from tabulon.session import run_dir
 from tabulon.sources import items_csv
@@ -354,3 +354,15 @@ def layout_agreement(spark: SparkSession, root: str) -> DataFrame:
     sheets, cells = t.sheets(), t.cells()
     return layout.layout_agreement(layout.header_detect(sheets, cells), layout.column_roles(sheets, cells),
                                    replies.layout_reply_parse(t.layout_replies(), sheets))
+
+
+# ---- models learned from replies --------------------------------------------------------------
+def column_role_classifier(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return learn.column_role_classifier(replies.layout_reply_parse(t.layout_replies(), t.sheets()))
+
+
+def section_discipline_classifier(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    sheets = t.sheets()
+    return learn.section_discipline_classifier(replies.layout_reply_parse(t.layout_replies(), sheets), sheets, t.cells())
