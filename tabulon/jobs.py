@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators import extract as X
-from tabulon.operators import analytics, entities, files, layout, learn, replies, search
+from tabulon.operators import analytics, entities, files, layout, learn, replies, search, similar
 from tabulon.plans.ingest import ITEM_COLUMNS, PROJECT_COLUMNS, SECTION_COLUMNS, IngestRun
 from tabulon.session import run_dir
 from tabulon.sources import items_csv
@@ -366,3 +366,24 @@ def section_discipline_classifier(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     sheets = t.sheets()
     return learn.section_discipline_classifier(replies.layout_reply_parse(t.layout_replies(), sheets), sheets, t.cells())
+
+
+# ---- similar items ----------------------------------------------------------------------------
+def near_duplicate_items(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    return similar.near_duplicate_items(embeddable_filter(spark, root).select("description"), threshold)
+
+
+def item_clusters(spark: SparkSession, root: str, k: int = 16, max_iter: int = 50,
+                  dim: int = search.DEFAULT_DIM) -> DataFrame:
+    """k-means over description vectors, seeded with the k smallest item ids of distinct descriptions."""
+    import numpy as np
+
+    embedded = search.embed_text(embeddable_filter(spark, root), dim).where("embed_ok")
+    points = write_table(embedded.select("item_id", "description", "content_vector"),
+                         os.path.join(run_dir(spark, "clusters"), "points"))
+    seeds = (points.groupBy("description").agg(F.min("item_id").alias("item_id"))
+             .orderBy("item_id").limit(k).join(points.select("item_id", "content_vector"), "item_id")
+             .orderBy("item_id").collect())
+    initial = np.array([r.content_vector for r in seeds], dtype=np.float64)
+    centroids, _ = similar.kmeans(points, initial, max_iter)
+    return similar.assign_clusters(points, centroids)
