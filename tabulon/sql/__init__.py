@@ -9,9 +9,9 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def _composed() -> dict[str, str]:
-    from tabulon.sql import ingest
+    from tabulon.sql import ingest, loads
 
-    return dict(ingest.QUERIES)
+    return {**ingest.QUERIES, **loads.QUERIES}
 
 
 def reference_sql(name: str) -> str:
