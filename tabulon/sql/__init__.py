@@ -9,9 +9,9 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def _composed() -> dict[str, str]:
-    from tabulon.sql import ingest, loads
+    from tabulon.sql import ingest, loads, more
 
-    return {**ingest.QUERIES, **loads.QUERIES}
+    return {**ingest.QUERIES, **loads.QUERIES, **more.QUERIES}
 
 
 def reference_sql(name: str) -> str:
