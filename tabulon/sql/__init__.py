@@ -9,9 +9,9 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def _composed() -> dict[str, str]:
-    from tabulon.sql import ingest, loads, more, search
+    from tabulon.sql import ingest, layouts, loads, more, search
 
-    return {**ingest.QUERIES, **loads.QUERIES, **more.QUERIES, **search.QUERIES}
+    return {**ingest.QUERIES, **loads.QUERIES, **more.QUERIES, **search.QUERIES, **layouts.QUERIES}
 
 
 def reference_sql(name: str) -> str:
