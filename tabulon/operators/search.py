@@ -31,6 +31,9 @@ HIT_COLUMNS = ["query_id", "id", "score", "rank"]
 BM25_K1 = 1.2
 BM25_B = 0.75
 RRF_K = 60
+# Scores are rounded to this many decimals before ranking, so that documents with equal scores
+# tie exactly (whatever the summation order) and are ordered by id.
+SCORE_DECIMALS = 9
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -225,7 +228,7 @@ def vector_topk(documents: DataFrame, probes: DataFrame, dim: int = DEFAULT_DIM)
     scored = (
         probe_vectors(probes, dim).withColumnRenamed("weight", "wq")
         .join(document_vectors(documents, dim).withColumnRenamed("weight", "wd"), "bucket")
-        .groupBy("query_id", "id").agg(F.sum(F.col("wq") * F.col("wd")).alias("score"))
+        .groupBy("query_id", "id").agg(F.round(F.sum(F.col("wq") * F.col("wd")), SCORE_DECIMALS).alias("score"))
         .where(F.col("score") > 0)
     )
     return _top_k(scored, probes)
@@ -253,7 +256,7 @@ def vector_ann(documents: DataFrame, probes: DataFrame, dim: int = DEFAULT_DIM,
     scored = (
         candidates.join(pv.withColumnRenamed("weight", "wq"), "query_id")
         .join(docs.withColumnRenamed("weight", "wd"), ["id", "bucket"])
-        .groupBy("query_id", "id").agg(F.sum(F.col("wq") * F.col("wd")).alias("score"))
+        .groupBy("query_id", "id").agg(F.round(F.sum(F.col("wq") * F.col("wd")), SCORE_DECIMALS).alias("score"))
         .where(F.col("score") > 0)
     )
     return _top_k(scored, probes)
@@ -275,7 +278,7 @@ def keyword_search(documents: DataFrame, probes: DataFrame) -> DataFrame:
     scored = (
         terms.join(dfs, "term").join(postings, "term").join(lengths, "id").withColumn("one", F.lit(1)).join(stats, "one")
         .select("query_id", "id", (idf * F.col("tf") * (BM25_K1 + 1) / norm).alias("s"))
-        .groupBy("query_id", "id").agg(F.sum("s").alias("score"))
+        .groupBy("query_id", "id").agg(F.round(F.sum("s"), SCORE_DECIMALS).alias("score"))
         .where(F.col("score") > 0)
     )
     return _top_k(scored, probes)
@@ -288,5 +291,5 @@ def hybrid_search(keyword_hits: DataFrame, vector_hits: DataFrame, probes: DataF
     v = vector_hits.select("query_id", "id", (1.0 / (RRF_K + F.col("rank"))).alias("s"),
                            F.lit(False).alias("kw"), F.lit(True).alias("vec"))
     fused = k.unionByName(v).groupBy("query_id", "id").agg(
-        F.sum("s").alias("score"), F.bool_or("kw").alias("in_keyword"), F.bool_or("vec").alias("in_vector"))
+        F.round(F.sum("s"), SCORE_DECIMALS).alias("score"), F.bool_or("kw").alias("in_keyword"), F.bool_or("vec").alias("in_vector"))
     return _top_k(fused, probes, extra=["in_keyword", "in_vector"])
