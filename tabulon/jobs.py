@@ -387,3 +387,9 @@ def item_clusters(spark: SparkSession, root: str, k: int = 16, max_iter: int = 5
     initial = np.array([r.content_vector for r in seeds], dtype=np.float64)
     centroids, _ = similar.kmeans(points, initial, max_iter)
     return similar.assign_clusters(points, centroids)
+
+
+def item_extract_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Item columns of model-accepted sheets by exact header name, every row below the header."""
+    run = IngestRun(spark, root)
+    return X.item_extract_by_name(run.accepted, run.sheets, run.cells)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import is_number_text, parse_decimal, total_text
-from tabulon.functions.text import alnum_lower, starts_with_letter, strip_ws, utf16_length
+from tabulon.functions.text import (alnum_lower, file_stem, last_path_part, starts_with_letter, strip_ws,
+                                    utf16_length)
 
 SHEET_KEY = ["file_path", "sheet_index"]
 ROW_KEY = ["file_path", "sheet_index", "row_idx"]
@@ -223,3 +224,59 @@ def with_conform(items: DataFrame) -> DataFrame:
 
 def schema_conform(items: DataFrame) -> DataFrame:
     return with_conform(items).select(*ROW_KEY, "valid", "violations")
+
+
+BY_NAME_COLUMNS = [*ROW_KEY, "project_id", "sheet_name", *ITEM_FIELDS.values()]
+
+
+def header_exact(accepted: DataFrame, cells: DataFrame) -> DataFrame:
+    """Column of each mapped header found by exact, untrimmed text in the header row; leftmost
+    wins, entries without a match are dropped, and for a repeated field the greatest ord wins."""
+    entries = (
+        accepted.select(*SHEET_KEY, F.explode("mapping").alias("e"))
+        .select(*SHEET_KEY, "e.ord", F.col("e.header").alias("value"), "e.field")
+        .where(F.col("field").isNotNull())
+    )
+    header_cells = (
+        cells.join(accepted.select(*SHEET_KEY, "header_row"), SHEET_KEY)
+        .where(F.col("row_idx") == F.col("header_row"))
+        .select(*SHEET_KEY, "col_idx", "value")
+    )
+    per_entry = entries.join(header_cells, [*SHEET_KEY, "value"]) \
+        .groupBy(*SHEET_KEY, "ord", "field").agg(F.min("col_idx").alias("col_idx"))
+    return (
+        per_entry.groupBy(*SHEET_KEY, "field")
+        .agg(F.max(F.struct("ord", "col_idx")).alias("w"))
+        .select(*SHEET_KEY, "field", F.col("w.col_idx").alias("col_idx"), F.col("w.ord").alias("ord"))
+    )
+
+
+def item_extract_by_name(accepted: DataFrame, sheets: DataFrame, cells: DataFrame) -> DataFrame:
+    """Item columns of accepted sheets projected by exact header name: one row per row index from
+    the row below the header to the sheet's last used row, blank rows included, with the untrimmed
+    cell text (null for blank or missing-value cells) and the file stem as project id.
+
+    The last used row is the bottom of the sheet's grid (``n_rows`` of ``sheets``), which counts
+    rows holding only missing-value markers. ``cells`` holds only counted cells (markers already
+    dropped). Cell values are folded per row with one aggregate and left-joined to a spine of row
+    indexes generated per sheet, so blank rows need not be stored anywhere.
+    """
+    plan = sheet_plan(
+        accepted.select(*SHEET_KEY, "header_row", "sheet_name",
+                        file_stem(last_path_part("file_path")).alias("project_id")),
+        header_exact(accepted, cells),
+    )
+    col_names = [f"col_{c}" for c in ITEM_FIELDS.values()]
+    text = F.when(strip_ws("value") != "", F.col("value"))
+    rows = (
+        cells.select(*ROW_KEY, "col_idx", "value")
+        .join(plan.select(*SHEET_KEY, "header_row", *col_names), SHEET_KEY)
+        .where(F.col("row_idx") > F.col("header_row"))
+        .groupBy(*ROW_KEY)
+        .agg(*[F.max(F.when(F.col("col_idx") == F.col(f"col_{c}"), text)).alias(c) for c in ITEM_FIELDS.values()])
+    )
+    last = sheets.where(F.col("sheet_index").isNotNull()).select(*SHEET_KEY, (F.col("n_rows") - 1).alias("last_row"))
+    spine = plan.join(last, SHEET_KEY).where(F.col("last_row") > F.col("header_row")).select(
+        *SHEET_KEY, "project_id", "sheet_name",
+        F.explode(F.sequence(F.col("header_row") + 1, F.col("last_row"))).alias("row_idx"))
+    return spine.join(rows, ROW_KEY, "left").select(*BY_NAME_COLUMNS)
