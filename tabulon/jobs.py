@@ -393,3 +393,16 @@ def item_extract_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Item columns of model-accepted sheets by exact header name, every row below the header."""
     run = IngestRun(spark, root)
     return X.item_extract_by_name(run.accepted, run.sheets, run.cells)
+
+
+def jdbc_publish(spark: SparkSession, root: str, url: str, properties: dict[str, str],
+                 run_ts: dt.datetime = DEFAULT_RUN_TS, text_type: str = "TEXT") -> DataFrame:
+    """Load the targets with the model-layout ingest, then publish them to the SQL database at
+    ``url`` (parents first, batches of 500, keys already present skipped)."""
+    from tabulon.sources import database
+
+    out = IngestRun(spark, root, run_ts=run_ts).run(run_dir(spark, "publish"))
+    targets = {"projects": out["projects"].select(*PROJECT_COLUMNS),
+               "sections": out["sections"].select(*SECTION_COLUMNS),
+               "items": out["items"].select(*ITEM_COLUMNS)}
+    return database.publish(spark, targets, url, properties, text_type=text_type)
