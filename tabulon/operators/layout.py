@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import is_number_text, numeric_cell
 from tabulon.functions.text import file_stem, header_key, strip_ws
+from tabulon.sources.tables import inline_table
 
 SHEET_KEY = ["file_path", "sheet_index"]
 
@@ -49,7 +50,7 @@ def vocabulary(spark: SparkSession) -> DataFrame:
     """The header vocabulary as a small table (word, field, ambiguous)."""
     rows = [(w, f, False) for f, ws in FIELD_VOCABULARY.items() for w in ws]
     rows += [(w, f, True) for w, f in AMBIGUOUS_WORDS.items()]
-    return spark.createDataFrame(rows, "word string, field string, ambiguous boolean")
+    return inline_table(spark, ["word", "field", "ambiguous"], rows)
 
 
 def header_candidates(cells: DataFrame) -> DataFrame:

@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 from tabulon.functions.text import NULL_MARKERS
 
 
+def inline_table(spark: SparkSession, names: list[str], rows: list[tuple]) -> DataFrame:
+    """A small fixed table of literal rows, built inside the JVM so that no Python worker has to
+    deserialize it when a query runs."""
+    structs = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 class Tables:
     """Lazy readers for the input tables under ``root`` (``{root}/{name}.parquet``).
 
