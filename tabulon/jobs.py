@@ -170,6 +170,12 @@ def sheet_report(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_R
     return IngestRun(spark, root, run_ts=run_ts).sheet_report()
 
 
+def sheet_report_rules(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The sheet report of the rule-layout ingest, to compare sheet outcomes between layout
+    sources (a sheet without a header row reports 'no_header')."""
+    return IngestRun(spark, root, layouts="rules", run_ts=run_ts).sheet_report()
+
+
 def file_report(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     return IngestRun(spark, root, run_ts=run_ts).file_report()
 
