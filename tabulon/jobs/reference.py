@@ -9,9 +9,15 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def _composed() -> dict[str, str]:
-    from tabulon.sql import ingest, layouts, loads, more, search
-
-    return {**ingest.QUERIES, **loads.QUERIES, **more.QUERIES, **search.QUERIES, **layouts.QUERIES}
+    from tabulon.jobs import ingest_sql, layouts_sql, loads_sql, reports_sql, search_sql
+
+    return {
+        **ingest_sql.QUERIES,
+        **loads_sql.QUERIES,
+        **reports_sql.QUERIES,
+        **search_sql.QUERIES,
+        **layouts_sql.QUERIES,
+    }
 
 
 def reference_sql(name: str) -> str:
