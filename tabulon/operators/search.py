@@ -4,7 +4,8 @@ approximate vector search, BM25 keyword search and rank fusion.
 Vectors are kept sparse for search: a document is a set of (bucket, weight) rows, so cosine
 similarity is a join on bucket and a sum of products per (probe, document). Only pairs that share
 a bucket are ever formed, and the per-probe top-k runs as a window whose group limit Spark applies
-before the shuffle. Dense ``array<float>`` vectors are built only for the index snapshot.
+before the shuffle. Dense ``array<float>`` vectors are built only for embed_text and the index
+snapshot.
 """
 
 from __future__ import annotations
@@ -88,41 +89,47 @@ def sparse_vectors(texts: DataFrame, key: str, text_col: str, dim: int) -> DataF
     return counts.select(key, "bucket", (F.col("n") / norm).cast("float").cast("double").alias("weight"))
 
 
-def _densify(dim: int):
-    """Arrow-batched scatter of (buckets, weights) into dense float vectors of length ``dim``."""
+def _count_vector(dim: int):
+    """Arrow-batched unit vector from an array of token buckets: bucket counts divided by their
+    Euclidean norm (in double), stored as float32. Null for an empty bucket array."""
 
     @F.pandas_udf("array<float>")
-    def densify(buckets: pd.Series, weights: pd.Series) -> pd.Series:
-        out = np.zeros((len(buckets), dim), dtype=np.float32)
-        for i, (b, w) in enumerate(zip(buckets, weights)):
-            out[i, np.asarray(b, dtype=np.int64)] = np.asarray(w, dtype=np.float32)
-        return pd.Series(list(out))
+    def count_vector(buckets: pd.Series) -> pd.Series:
+        out = []
+        for b in buckets:
+            if b is None or len(b) == 0:
+                out.append(None)
+                continue
+            counts = np.bincount(np.asarray(b, dtype=np.int64), minlength=dim).astype(np.float64)
+            out.append((counts / np.sqrt(np.dot(counts, counts))).astype(np.float32))
+        return pd.Series(out, dtype=object)
 
-    return densify
-
-
-def dense_vector(sparse: DataFrame, key: str, dim: int) -> DataFrame:
-    """(key, content_vector array<float> of length dim) from sparse rows."""
-    grouped = sparse.groupBy(key).agg(F.collect_list("bucket").alias("b"), F.collect_list("weight").alias("w"))
-    return grouped.select(key, _densify(dim)(F.col("b"), F.col("w")).alias("content_vector"))
+    return count_vector
 
 
 def embed_text(embeddable: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """One unit vector per distinct item_id; equal descriptions share one computation.
+    """One unit vector per distinct item_id, computed row by row with no shuffle beyond the
+    item_id de-duplication.
 
-    Descriptions are de-duplicated before hashing and the vectors joined back, so a description
-    used by many items is embedded once. A description without tokens gets zeros and
-    embed_ok false.
+    Token buckets are computed JVM-side (split, MD5, modulo) and only the small bucket array
+    crosses to Python, where one Arrow batch at a time is counted and normalized. The vector is
+    a pure function of the description, so equal descriptions get equal vectors. A description
+    without tokens gets zeros and embed_ok false.
     """
-    items = embeddable.select("item_id", "description").dropDuplicates(["item_id"])
-    texts = items.select("description").distinct()
-    vectors = dense_vector(sparse_vectors(texts, "description", "description", dim), "description", dim)
+    # Each output row carries a dim-float vector, hundreds of times the size of its input row.
+    # Adaptive execution sizes post-shuffle partitions by the (small) input and would fold this
+    # stage into a few tasks, so the dedup shuffle is given the session's partition count, which
+    # adaptive execution keeps; item_ids are nearly unique, so no map-side combine is lost.
+    parts = int(embeddable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    items = (embeddable.select("item_id", "description").repartition(parts, "item_id")
+             .dropDuplicates(["item_id"]))
+    buckets = F.transform(tokens("description"), lambda t: token_bucket(t, dim))
+    vector = _count_vector(dim)(buckets)
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
     return (
-        items.join(vectors, "description", "left")
-        .select("item_id", "description",
-                F.coalesce("content_vector", zeros).alias("content_vector"),
-                F.col("content_vector").isNotNull().alias("embed_ok"))
+        items.select("item_id", "description", vector.alias("v"))
+        .select("item_id", "description", F.coalesce("v", zeros).alias("content_vector"),
+                F.col("v").isNotNull().alias("embed_ok"))
     )
 
 
