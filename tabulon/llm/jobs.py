@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import contamination, licenses, quality, secrets
+from tabulon.llm import bpe, contamination, licenses, quality, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,16 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         label_list(F.concat(phrase_labels, rule_labels)).alias("labels"),
         F.when(F.size("phrases") > 0, F.greatest(sure, F.lit(licenses.PHRASE_CERTAINTY))).otherwise(sure).alias("score"),
     )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of each document, and the bytes decoded from them, as digests."""
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    decoded = bpe.decode_ids(encoded.select("doc_id", "token_ids"), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
