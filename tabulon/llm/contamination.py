@@ -22,55 +22,56 @@ _SIDE = WINDOW - GRAM
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def _gram_hash(tokens: Column, at: Column, length: int) -> Column:
-    return F.xxhash64(*[F.get(tokens, at + k) for k in range(length)])
-
-
-def _fingerprints(tokens: str) -> Column:
-    """Array of ``struct<size, hash, at, words, first>`` of the token column's kept fingerprints:
-    ``words`` holds the fingerprint with up to ``WINDOW - GRAM`` words on either side, the first of
-    them at position ``first``."""
-    hashes = F.col("_hashes")
-    places = F.transform(
-        F.sequence(F.lit(0), F.size(hashes) - 1 - _SIDE),
-        lambda i: i + F.array_position(F.slice(hashes, i + 1, _SIDE + 1), F.array_min(F.slice(hashes, i + 1, _SIDE + 1))).cast("int") - 1,
-    )
-    first = lambda at: F.greatest(at - _SIDE, F.lit(0))
-    return F.when(
-        F.size(hashes) > _SIDE,
-        F.transform(
-            F.array_distinct(places),
-            lambda at: F.struct(
-                F.lit(GRAM).alias("size"),
-                F.get(hashes, at).alias("hash"),
-                at.alias("at"),
-                F.slice(F.col(tokens), first(at) + 1, at - first(at) + GRAM + _SIDE).alias("words"),
-                first(at).alias("first"),
-            ),
-        ),
+def _gram(tokens: Column, at: Column, length: int) -> Column:
+    """A gram's hash in the upper 34 bits of a long and its place in the lower 30: the smallest of
+    some neighbours tells its own place."""
+    hashed = F.xxhash64(*[F.get(tokens, at + k) for k in range(length)])
+    return hashed.bitwiseAND(F.lit(-1 << 30)).bitwiseOR(at.cast("long"))
+
+
+def _grams(tokens: Column, length: int) -> Column:
+    places = F.sequence(F.lit(0), F.size(tokens) - length)
+    return F.when(F.size(tokens) >= length, F.transform(places, lambda at: _gram(tokens, at, length)))
+
+
+def _fingerprints(grams: Column) -> Column:
+    """The smallest of every ``WINDOW - GRAM + 1`` neighbours."""
+    places = F.sequence(F.lit(1), F.size(grams) - _SIDE)
+    smallest = F.transform(places, lambda i: F.array_min(F.slice(grams, i, _SIDE + 1)))
+    return F.when(F.size(grams) > _SIDE, F.array_distinct(smallest))
+
+
+def _in_context(tokens: Column, grams: Column, length: int) -> Column:
+    """Grams with the words around them, as an array of ``struct<size, hash, at, words, first>``:
+    ``words`` holds up to ``WINDOW - GRAM`` words on either side, the first at position ``first``."""
+
+    def one(gram: Column) -> Column:
+        at = gram.bitwiseAND(F.lit((1 << 30) - 1)).cast("int")
+        first = F.greatest(at - _SIDE, F.lit(0))
+        return F.struct(
+            F.lit(length).alias("size"),
+            F.shiftright(gram, 30).alias("hash"),
+            at.alias("at"),
+            F.slice(tokens, first + 1, at - first + length + _SIDE).alias("words"),
+            first.alias("first"),
+        )
+
+    return F.coalesce(F.transform(grams, one), F.array()).cast(
+        "array<struct<size:int,hash:bigint,at:int,words:array<string>,first:int>>"
     )
 
 
-def _with_hashes(rows: DataFrame, tokens: str) -> DataFrame:
-    hashes = F.when(
-        F.size(tokens) >= GRAM,
-        F.transform(F.sequence(F.lit(0), F.size(tokens) - GRAM), lambda i: _gram_hash(F.col(tokens), i, GRAM)),
-    )
-    return with_computed(rows, {"_hashes": hashes})
-
-
-def _whole_grams(tokens: str, size: int) -> Column:
-    """Every run of ``size`` words, in the form of ``_fingerprints``."""
-    return F.when(
-        F.size(tokens) >= size,
-        F.transform(
-            F.sequence(F.lit(0), F.size(tokens) - size),
-            lambda at: F.struct(
-                F.lit(size).alias("size"), _gram_hash(F.col(tokens), at, size).alias("hash"), at.alias("at"),
-                F.slice(F.col(tokens), at + 1, size).alias("words"), at.alias("first"),
-            ),
-        ),
-    )
+def _bitmap(prints: DataFrame) -> Column:
+    """Which hashes occur at all, as a constant of ``2 ** 14`` longs, whatever the benchmark's size."""
+    word, bit = _bit_of(F.col("hash"))
+    rows = prints.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
+    bits = {row["word"]: row["bits"] for row in rows}
+    return F.split(F.lit(",".join(str(bits.get(i, 0)) for i in range(1 << 14))), ",").cast("array<bigint>")
+
+
+def _bit_of(hashed: Column) -> tuple[Column, Column]:
+    bit = hashed.bitwiseAND(F.lit(63)).cast("int")
+    return F.shiftright(hashed, 6).bitwiseAND(F.lit((1 << 14) - 1)).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), bit)
 
 
 def _side_match(a: Column, b: Column) -> Column:
@@ -94,25 +95,36 @@ def find_contamination(
     """
     spark = documents.sparkSession
     tokens = words(lower_ascii(F.coalesce(F.col(item_text), F.lit(""))), NOT_WORD)
-    known = with_computed(items.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text)), {"_tokens": tokens})
-    known = known.select("item_id", "_tokens").dropDuplicates()
-    short = [r["n"] for r in known.select(F.size("_tokens").alias("n")).filter(f"n between 1 and {WINDOW - 1}").distinct().collect()]
-    short_grams = [F.when(F.size("_tokens") == n, _whole_grams("_tokens", n)) for n in short]
-    grams = [F.when(F.size("_tokens") >= WINDOW, _fingerprints("_tokens")), *short_grams]
-    prints = _with_hashes(known, "_tokens").select("item_id", F.inline(_all_of(grams)))
+    known = with_computed(items.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text)), {"tokens": tokens})
+    known = known.select("item_id", "tokens").dropDuplicates()
+    long_items, short_items = F.size("tokens") >= WINDOW, F.size("tokens").between(1, WINDOW - 1)
+    short = [row["n"] for row in known.filter(short_items).select(F.size("tokens").alias("n")).distinct().collect()]
+    prints = with_computed(known, {"grams": _grams(F.col("tokens"), GRAM)})
+    every = [F.when(long_items, _in_context(F.col("tokens"), _fingerprints(F.col("grams")), GRAM))]
+    every += [F.when(F.size("tokens") == n, _in_context(F.col("tokens"), _grams(F.col("tokens"), n), n)) for n in short]
+    prints = prints.select("item_id", F.inline(F.flatten(F.array_compact(F.array(*every)))))
     stored = run_dir(spark, "benchmark-fingerprints")
     prints.withColumnsRenamed({"at": "item_at", "words": "item_words", "first": "item_first"}).write.parquet(stored)
     prints = spark.read.parquet(stored)
+    occurring = _bitmap(prints)
     bytes_stored = prints.agg(F.sum(F.length(F.array_join("item_words", " ")) + 64)).first()[0] or 0
     if bytes_stored <= BROADCAST_BYTES:
         prints = F.broadcast(prints)
 
+    def candidates(grams: Column) -> Column:
+        def occurs(gram: Column) -> Column:
+            word, bit = _bit_of(F.shiftright(gram, 30))
+            return F.get(occurring, word).bitwiseAND(bit) != 0
+
+        return F.filter(grams, occurs)
+
     whole = F.coalesce(F.col(text), F.lit(""))
-    texts = with_computed(
-        documents.select(text), {"_tokens": words(lower_ascii(whole), NOT_WORD), "text_key": text_key(text)}
-    ).select("text_key", "_tokens")
-    grams = [_fingerprints("_tokens"), *[_whole_grams("_tokens", n) for n in short]]
-    found = _with_hashes(texts, "_tokens").select("text_key", F.inline(_all_of(grams))).join(prints, ["size", "hash"])
+    texts = with_computed(documents.select(text), {"tokens": words(lower_ascii(whole), NOT_WORD)})
+    texts = with_computed(texts, {"grams": _grams(F.col("tokens"), GRAM)})
+    every = [_in_context(F.col("tokens"), candidates(_fingerprints(F.col("grams"))), GRAM)]
+    every += [_in_context(F.col("tokens"), candidates(_grams(F.col("tokens"), n)), n) for n in short]
+    texts = with_computed(texts, {"prints": F.concat(*every)}).filter(F.size("prints") > 0)
+    found = texts.select(text_key(text).alias("text_key"), F.inline("prints")).join(prints, ["size", "hash"])
 
     # Words before the fingerprint are compared outwards from it, then those from its start on.
     before = lambda words_, at, first: F.reverse(F.slice(words_, F.lit(1), at - first))
@@ -146,11 +158,6 @@ def find_contamination(
     return hits.select("text_key", union.alias("n_hit"), "items")
 
 
-def _all_of(grams: list[Column]) -> Column:
-    kind = "array<struct<size:int,hash:bigint,at:int,words:array<string>,first:int>>"
-    return F.concat(*[F.coalesce(g, F.array()).cast(kind) for g in grams])
-
-
 def text_key(text: str) -> Column:
     """Key of a whole text: equal for equal texts only. Null counts as empty."""
     return F.md5(F.coalesce(F.col(text), F.lit("")))
