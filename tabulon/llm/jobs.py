@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import bpe, contamination, licenses, near_duplicates, quality, secrets
+from tabulon.llm import bpe, contamination, credentials, licenses, lines, near_duplicates, pages, quality, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,15 +18,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: counts by kind, a digest of the fixed forms' spans, and all spans."""
-    found = secrets.scan_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    found = credentials.scan_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long")
     every = F.sort_array(F.concat("base_spans", "random_spans"))
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind, *_ in secrets.FORMS],
+        *[count(kind).alias(f"n_{kind}") for kind, *_ in credentials.FORMS],
         F.size("random_spans").cast("long").alias("n_random"),
-        F.sha2(secrets.joined(F.col("base_spans")), 256).alias("base_sha256"),
-        secrets.joined(every).alias("spans"),
+        F.sha2(credentials.joined(F.col("base_spans")), 256).alias("base_sha256"),
+        credentials.joined(every).alias("spans"),
     )
 
 
@@ -92,3 +92,18 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of each document, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC archives and read back, equal payloads stored once."""
+    return warc.archive_round_trip(_table(spark, folder, "pages"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return pages.extract_main_text(_table(spark, folder, "pages"))
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that nearly repeat an earlier line of the corpus."""
+    return lines.drop_repeated_lines(_table(spark, folder, "documents"))
