@@ -62,14 +62,24 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
 def char_shingle_set(text: str, width: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``width`` characters of a text (of the whole text if
     it is shorter)."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
     span = min(width, len(codes))
-    if not span:
-        return codes
-    out = np.zeros(len(codes) - span + 1, dtype=np.uint64)
-    for i in range(span):
-        out = out * _BASE + codes[i : len(codes) - span + 1 + i]
-    return np.unique(mix(out))
+    return np.unique(run_hashes(codes, span)) if span else codes.astype(np.uint64)
+
+
+def run_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each run of ``width`` character codes. Longer runs are put together from two shorter
+    ones, so the work grows with the logarithm of the width."""
+
+    def plain(size: int) -> np.ndarray:
+        if size == 1:
+            return codes.astype(np.uint64) + np.uint64(1)
+        first = plain(size // 2)
+        second = first if size % 2 == 0 else plain(size - size // 2)
+        n = len(codes) - size + 1
+        return first[:n] * np.uint64(pow(int(_BASE), size - size // 2, 2**64)) + second[size // 2 :][:n]
+
+    return mix(plain(width))
 
 
 def shared_share(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:

@@ -13,47 +13,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import connected_components
-from tabulon.llm.hashing import char_shingle_set, mix, shared_share
+from tabulon.llm.hashing import char_shingle_set, mix, run_hashes, shared_share
 from tabulon.session import run_dir
 
 SHORTEST = 40
 SHINGLE = 10
-#: Lines are linked from this Jaccard similarity, in percent. Ten bands of four values find a pair at
-#: the border with a chance of 99.5 %.
+#: Lines are linked from this Jaccard similarity, in percent. Eight bands of four values find a pair
+#: at the border with a chance of 98.5 %, and of 99.98 % at 90 %.
 SIMILAR = 80
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 8, 4
 
-_FACTORS = np.random.default_rng(80).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_WEIGHTS = np.random.default_rng(81).integers(0, 2**62, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LINES = "array<struct<line:int,node:bigint,keys:array<bigint>>>"
 
 
 def _signed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers, keys and band keys of a text's lines of ``SHORTEST`` or more characters."""
+    """Numbers, keys and band keys of a text's lines of ``SHORTEST`` or more characters.
+
+    One hash per character run serves all values of a line's signature: its upper bits deal the runs
+    into as many bins, and each bin's smallest hash is one value. An empty bin borrows from the next.
+    """
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
     ends = np.append(np.flatnonzero(codes == 10), len(codes))
     starts = np.append(0, ends[:-1] + 1)
     long = np.flatnonzero(ends - starts >= SHORTEST)
     if not len(long):
         return long, np.empty(0, np.int64), np.empty((0, BANDS), np.int64)
-    wide = codes.astype(np.uint64)
-    hashed = np.zeros(len(codes) - SHINGLE + 1, dtype=np.uint64)
-    for i, weight in enumerate(_WEIGHTS):
-        hashed += (wide[i : len(codes) - SHINGLE + 1 + i] + np.uint64(7)) * weight
-    hashed = mix(hashed)
-    nodes, keys = np.empty(len(long), np.uint64), np.empty((len(long), BANDS), np.uint64)
-    for row, line in enumerate(long):
-        own = hashed[starts[line] : ends[line] - SHINGLE + 1]
-        order = np.arange(1, 2 * len(own), 2, dtype=np.uint64)
-        nodes[row] = (own * order).sum() + np.uint64(len(own))
-        low = np.full(len(_FACTORS), 2**32 - 1, dtype=np.uint32)
-        small = (own >> np.uint64(32)).astype(np.uint32)
-        for i in range(0, len(small), 4096):
-            low = np.minimum(low, (small[i : i + 4096, None] * _FACTORS).min(0))
-        values = low.astype(np.uint64).reshape(BANDS, ROWS)
-        keys[row] = mix(mix(values[:, 0] << np.uint64(32) | values[:, 1]) + (values[:, 2] << np.uint64(32) | values[:, 3]))
-    keys = keys * np.uint64(16) + np.arange(BANDS, dtype=np.uint64)
-    return long, mix(nodes).view(np.int64), keys.view(np.int64)
+    counts = ends[long] - starts[long] - SHINGLE + 1
+    firsts = np.cumsum(counts) - counts
+    order = np.arange(counts.sum()) - np.repeat(firsts, counts)
+    hashed = run_hashes(codes, SHINGLE)[np.repeat(starts[long], counts) + order]
+    nodes = mix(np.add.reduceat(hashed * (2 * order + 1).astype(np.uint64), firsts) + counts.astype(np.uint64))
+
+    # 24 bits for the line, 5 for the bin and 35 for the hash; sorted, a bin's first is its smallest.
+    bins, low = BANDS * ROWS, np.uint64(35)
+    dealt = np.sort(np.repeat(np.arange(len(long), dtype=np.uint64), counts) << np.uint64(40) | hashed >> np.uint64(24))
+    wanted = np.arange(len(long) * bins, dtype=np.uint64)
+    found = dealt[np.minimum(np.searchsorted(dealt, wanted << low), len(dealt) - 1)]
+    empty = (found >> low != wanted).reshape(-1, bins)
+    values = (found & np.uint64(2**35 - 1)).reshape(-1, bins)
+    while empty.any():
+        values = np.where(empty, np.roll(values, -1, 1) + np.uint64(2**35 + 1), values)
+        empty = empty & np.roll(empty, -1, 1)
+    keys = np.zeros((len(long), BANDS), dtype=np.uint64)
+    for column in np.moveaxis(values.reshape(-1, BANDS, ROWS), 2, 0):
+        keys = mix(keys * np.uint64(31) + column)
+    keys = keys * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
+    return long, nodes.view(np.int64), keys.view(np.int64)
 
 
 def _signatures(texts: pa.Array) -> pa.Array:
