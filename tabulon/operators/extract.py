@@ -41,7 +41,7 @@ NORMALIZED_COLUMNS = [*ROW_KEY, "source_row", "project_id", "sheet_name", "item_
 
 
 def _maps(field: str):
-    return F.exists(F.coalesce(F.col("mapping"), F.array()), lambda e: e["field"] == F.lit(field))
+    return F.exists(F.coalesce(F.col("mapping"), F.array()), lambda e: e["field"].eqNullSafe(F.lit(field)))
 
 
 GATE_COLUMNS = [*SHEET_KEY, "has_quantity", "has_unit_rate", "accepted", "missing_fields"]
@@ -52,7 +52,7 @@ def with_gate(layouts: DataFrame) -> DataFrame:
     (status 'ok') maps both Quantity and UnitRate and has a header row. missing_fields names the
     fields no entry maps, among those any item needs."""
     missing = F.filter(F.array(*[F.lit(f) for f in GATE_FIELDS]),
-                       lambda f: ~F.exists(F.coalesce(F.col("mapping"), F.array()), lambda e: e["field"] == f))
+                       lambda f: ~F.exists(F.coalesce(F.col("mapping"), F.array()), lambda e: e["field"].eqNullSafe(f)))
     return (
         layouts.withColumn("has_quantity", _maps("Quantity"))
         .withColumn("has_unit_rate", _maps("UnitRate"))
@@ -138,10 +138,10 @@ def item_extract(body: DataFrame, keep: list[str] = ()) -> DataFrame:
 def heading_merge(extracted: DataFrame) -> DataFrame:
     """Fold each run of heading rows into the descriptions of the items after it; drop headings.
 
-    A row is an item when its number starts with a letter of any script. Heading runs are
-    numbered by a running count of run starts; within a run the prefix is the running list of
-    its non-empty heading texts, so items see the full text of the run above them. Items before
-    any heading keep their text; an all-empty run clears the prefix.
+    A row is an item when its number starts with a letter of any script. A run is a stretch of
+    headings with the items after it, numbered by a running count of run starts. Each run's
+    non-empty heading texts are joined once, whatever its length, and then given to its items.
+    Items before any heading keep their text; an all-empty run clears the prefix.
     """
     by_row = Window.partitionBy(*SHEET_KEY).orderBy("row_idx")
     is_item = starts_with_letter("item_number")
@@ -150,11 +150,16 @@ def heading_merge(extracted: DataFrame) -> DataFrame:
         .withColumn("run_start", (~F.col("is_item") & F.coalesce(F.lag("is_item").over(by_row), F.lit(True))).cast("int"))
         .withColumn("run_id", F.sum("run_start").over(by_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     )
-    in_run = (Window.partitionBy(*SHEET_KEY, "run_id").orderBy("row_idx")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    heading_text = F.when(~F.col("is_item") & (F.col("description") != ""), F.col("description"))
-    prefix = F.array_join(F.collect_list(heading_text).over(in_run), " ")
-    with_prefix = marked.withColumn("prefix", prefix).where("is_item")
+    texts = F.sort_array(F.collect_list(F.struct("row_idx", "description")))
+    prefixes = (
+        marked.where(~F.col("is_item") & (F.col("description") != ""))
+        .groupBy(*SHEET_KEY, "run_id")
+        .agg(F.array_join(F.transform(texts, lambda t: t["description"]), " ").alias("prefix"))
+    )
+    with_prefix = (
+        marked.where("is_item").join(prefixes, [*SHEET_KEY, "run_id"], "left")
+        .withColumn("prefix", F.coalesce("prefix", F.lit("")))
+    )
     own = F.col("description")
     merged = (F.when(F.col("prefix") == "", own)
               .when(own == "", F.col("prefix"))

@@ -29,8 +29,11 @@ def unfence(c: Column) -> Column:
 
 def strict_json_object(text: Column) -> Column:
     """The parsed variant when ``text`` is exactly one strict JSON object (double quotes, nothing
-    before or after it), else null."""
-    return F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(text))
+    before or after it), else null. Within brackets anything after the object is a second element
+    or an error; the parser alone would stop at the object's end."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(text.startswith("{") & text.endswith("}") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def _variant_type(v: Column, path: str) -> Column:

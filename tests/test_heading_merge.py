@@ -1,6 +1,7 @@
 """Heading merge cases: runs of headings prefix the items after them, with no hierarchy."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.operators.extract import EXTRACT_COLUMNS, heading_merge
 
@@ -31,3 +32,14 @@ def test_no_prefix_crosses_sheets(spark):
             ("f", 1, 1, 1, "p", "s", "A", "x", None, None, None, None, None)]
     out = heading_merge(spark.createDataFrame(data, SCHEMA)).collect()
     assert [(r.item_number, r.description) for r in out] == [("A", "x")]
+
+
+def test_a_long_run_of_headings_takes_linear_time(spark):
+    number = F.when(F.col("id") == 199_999, "A").otherwise("1.1")
+    rows = spark.range(200_000).select(
+        F.lit("f").alias("file_path"), F.lit(0).alias("sheet_index"), F.col("id").cast("int").alias("row_idx"),
+        F.col("id").cast("int").alias("source_row"), F.lit("p").alias("project_id"), F.lit("s").alias("sheet_name"),
+        number.alias("item_number"), F.lit("x").alias("description"),
+    )
+    rows = rows.select("*", *[F.lit(None).cast("string").alias(c) for c in EXTRACT_COLUMNS if c not in rows.columns])
+    assert [len(r.description) for r in heading_merge(rows).collect()] == [399_999]

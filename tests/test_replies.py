@@ -58,3 +58,12 @@ def test_usage_counts_every_call(spark):
     rows = [_reply(0, "{}", created=0), _reply(0, "{bad", created=10, finish="length"), _reply(1, None, created=86400, error="x")]
     out = sorted(model_usage_summary(spark.createDataFrame(rows, REPLIES)).collect(), key=lambda r: r.day)
     assert [(r.n_calls, r.n_errors, r.n_truncated, r.n_malformed, r.total_tokens) for r in out] == [(2, 0, 1, 1, 4), (1, 1, 0, 0, 2)]
+
+
+def test_text_after_the_object_is_malformed(spark):
+    good = '{"boq_table_found": false}'
+    rows = [_reply(i, text) for i, text in enumerate([good, good + ' {"a": 1}', good + ', {"a": 1}', good + " }"])]
+    replies = spark.createDataFrame(rows, REPLIES)
+    sheets = spark.createDataFrame([("f", i, "s", 1, 1, None) for i in range(4)], SHEETS)
+    found = {r.sheet_index: r.status for r in layout_reply_parse(replies, sheets).collect()}
+    assert found[0] == "ok" and "ok" not in (found[1], found[2], found[3])
