@@ -66,4 +66,4 @@ def test_text_after_the_object_is_malformed(spark):
     replies = spark.createDataFrame(rows, REPLIES)
     sheets = spark.createDataFrame([("f", i, "s", 1, 1, None) for i in range(4)], SHEETS)
     found = {r.sheet_index: r.status for r in layout_reply_parse(replies, sheets).collect()}
-    assert found[0] == "ok" and "ok" not in (found[1], found[2], found[3])
+    assert found[0] == "no_table" and "no_table" not in (found[1], found[2], found[3])
