@@ -153,15 +153,22 @@ def load_projects(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_
 
 
 def load_sections(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The sections target after this run; sections without a project go to ``rejects`` beside it."""
     run = IngestRun(spark, root, run_ts=run_ts)
-    path = os.path.join(run_dir(spark, "sections"), "sections")
+    folder = run_dir(spark, "sections")
+    path = os.path.join(folder, "sections")
+    write_table(run.section_rejects, os.path.join(folder, "rejects"))
     insert_if_absent(spark, run.section_rows, path, ["section_id"])
     return read_target(spark, path, run.section_rows).select(*SECTION_COLUMNS)
 
 
 def load_items(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The items target after this run; every lost row goes to ``rejects`` beside it, with stage and reason."""
     run = IngestRun(spark, root, run_ts=run_ts)
-    path = os.path.join(run_dir(spark, "items"), "items")
+    folder = run_dir(spark, "items")
+    path = os.path.join(folder, "items")
+    run.materialize(os.path.join(folder, "work"))
+    write_table(run.rejects, os.path.join(folder, "rejects"))
     insert_if_absent(spark, run.item_rows, path, ["item_id"])
     return read_target(spark, path, run.item_rows).select(*ITEM_COLUMNS)
 
@@ -210,8 +217,7 @@ def embed_text(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) ->
 
 
 def search_documents(spark: SparkSession, root: str, dim: int = search.DEFAULT_DIM) -> DataFrame:
-    embeddable = embeddable_filter(spark, root)
-    return search.search_documents(embeddable, search.embed_text(embeddable, dim))
+    return search.search_documents(embeddable_filter(spark, root), dim)
 
 
 def search_key_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -219,17 +225,18 @@ def search_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _index_build(spark: SparkSession, root: str, dim: int):
-    """Scan, filter, embed and write the documents twice into a new, initially empty index."""
+    """Scan, filter, embed and write the documents twice into a new, initially empty index. Nothing is
+    written unless there are documents; ``outcomes`` tells what became of every scanned row."""
     scanned = items_csv_scan(spark, root)
     if scanned.isEmpty():
         raise ValueError("the item export has no rows; nothing is indexed")
-    embeddable = search.embeddable_filter(scanned)
+    embeddable = search.embeddable_filter(scanned).where(F.col("item_id").isNotNull())
+    if embeddable.isEmpty():
+        raise ValueError("no documents to index")
     folder = run_dir(spark, "index")
-    docs = write_table(search.search_documents(embeddable, search.embed_text(embeddable, dim)),
-                       os.path.join(folder, "documents"))
+    docs = write_table(search.search_documents(embeddable, dim), os.path.join(folder, "documents"))
+    write_table(search.index_outcomes(scanned), os.path.join(folder, "outcomes"))
     n_docs = docs.count()
-    if n_docs == 0:
-        raise ValueError("no documents to index")
     index, results = None, []
     for attempt in range(2):
         snapshot, written = search.index_upsert(index, docs, n_docs, dim)

@@ -33,7 +33,7 @@ def unit_rate_stats(items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min(rate).cast("double").alias("min_rate"),
         F.max(rate).cast("double").alias("max_rate"),
-        F.avg(rate).cast("double").alias("mean_rate"),
+        (F.sum(rate).cast("double") / F.count(F.lit(1))).alias("mean_rate"),
         F.percentile(rate.cast("double"), F.lit(0.5)).alias("median_rate"),
     )
 

@@ -135,6 +135,11 @@ def item_extract(body: DataFrame, keep: list[str] = ()) -> DataFrame:
         .select(*EXTRACT_COLUMNS, *keep)
 
 
+def heading_rows(extracted: DataFrame) -> DataFrame:
+    """The rows that heading_merge folds into others."""
+    return extracted.where(~starts_with_letter("item_number")).select(*ROW_KEY)
+
+
 def heading_merge(extracted: DataFrame) -> DataFrame:
     """Fold each run of heading rows into the descriptions of the items after it; drop headings.
 
@@ -173,7 +178,8 @@ GATE_RESULT_COLUMNS = [*ROW_KEY, "accepted", "reason", "total_value"]
 
 def with_cost_gate(merged: DataFrame) -> DataFrame:
     """Add the cost-gate verdict to merged items: accepted only with a finite numeric total
-    (commas ignored) and a project id; reason says why not; total_value is the exact total."""
+    (commas ignored) and a project id; reason says why not; total_value is the exact total.
+    too_large names the numbers that no decimal holds."""
     t = total_text("total_cost")
     valid = is_number_text(t)
     reason = (
@@ -185,6 +191,10 @@ def with_cost_gate(merged: DataFrame) -> DataFrame:
         merged.withColumn("accepted", valid & F.col("project_id").isNotNull())
         .withColumn("reason", reason)
         .withColumn("total_value", F.when(valid, t.try_cast("decimal(38,2)")))
+        .withColumn("too_large", F.array_compact(F.array(
+            *[F.when(is_number_text(strip_ws(c)) & strip_ws(c).try_cast(f"decimal(38,{scale})").isNull(), F.lit(c))
+              for c, scale in (("quantity", 4), ("unit_rate", 2))],
+            F.when(valid & F.col("total_value").isNull(), F.lit("total_cost")))))
     )
 
 
@@ -203,7 +213,7 @@ def item_normalize(gated: DataFrame, keep: list[str] = ()) -> DataFrame:
         F.coalesce(parse_decimal(strip_ws("quantity"), 4), F.lit(0).cast("decimal(38,4)")).alias("quantity"),
         F.when(unit.isNull() | (unit == "nan"), F.lit("")).otherwise(unit).alias("unit"),
         F.coalesce(parse_decimal(strip_ws("unit_rate"), 2), F.lit(0).cast("decimal(38,2)")).alias("unit_rate"),
-        F.col("total_value").alias("total_cost"),
+        F.col("total_value").alias("total_cost"), "too_large",
         *keep,
     )
 
@@ -222,7 +232,8 @@ def with_conform(items: DataFrame) -> DataFrame:
             too_long = F.col(name).isNull() | too_long
         checks.append(F.when(too_long, F.lit(name)))
     for name, bound in DECIMAL_LIMITS:
-        checks.append(F.when(F.coalesce(F.abs(F.col(name)) >= F.lit(bound).cast("decimal(38,0)"), F.lit(False)), F.lit(name)))
+        beyond = F.coalesce(F.abs(F.col(name)) >= F.lit(bound).cast("decimal(38,0)"), F.lit(False))
+        checks.append(F.when(beyond | F.array_contains("too_large", name), F.lit(name)))
     return items.withColumn("violations", F.array_compact(F.array(*checks))) \
         .withColumn("valid", F.size("violations") == 0)
 

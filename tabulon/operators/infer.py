@@ -62,14 +62,15 @@ def _caller(client_factory: Callable[[], object], model: str, temperature: float
 
 
 def model_infer(requests: DataFrame, key: list[str], messages: Column, client_factory: Callable[[], object],
-                model: str, temperature: float = 0.1) -> DataFrame:
+                model: str, temperature: float = 0.1, n_tasks: int = 16) -> DataFrame:
     """Replies of the model to each row's messages: key columns plus REPLY_SCHEMA (no hash).
 
     ``client_factory()`` runs on executors and returns an object with
     ``chat(messages, model=..., temperature=...) -> dict`` holding content, finish_reason,
-    prompt_tokens, completion_tokens, total_tokens and optionally model and created.
+    prompt_tokens, completion_tokens, total_tokens and optionally model and created. ``n_tasks``
+    tasks call the model at the same time, each one request after the other.
     """
     keyed = requests.select(*key, messages.alias("messages")).withColumn("request_hash", F.sha2(F.to_json("messages"), 256))
-    distinct = keyed.select("request_hash", "messages").dropDuplicates(["request_hash"])
+    distinct = keyed.select("request_hash", "messages").dropDuplicates(["request_hash"]).repartition(n_tasks)
     replies = distinct.mapInArrow(_caller(client_factory, model, temperature), REPLY_SCHEMA)
     return keyed.select(*key, "request_hash").join(replies, "request_hash").drop("request_hash")

@@ -3,14 +3,15 @@ approximate vector search, BM25 keyword search and rank fusion.
 
 Vectors are kept sparse for search: a document is a set of (bucket, weight) rows, so cosine
 similarity is a join on bucket and a sum of products per (probe, document). Only pairs that share
-a bucket are ever formed, and the per-probe top-k runs as a window whose group limit Spark applies
-before the shuffle. Dense ``array<float>`` vectors are built only for embed_text and the index
+a bucket are ever formed, and a probe's hits are ranked in slices first, so that no task receives all
+of them. Dense ``array<float>`` vectors are built only for embed_text and the index
 snapshot.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ RRF_K = 60
 # tie exactly (whatever the summation order) and are ordered by id.
 SCORE_DECIMALS = 9
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+# Parts in which a probe's hits are ranked before the best of each are ranked together.
+RANK_SLICES = 64
 
 
 # ---- scan and filter ----------------------------------------------------------------------------
@@ -107,14 +110,32 @@ def _count_vector(dim: int):
     return count_vector
 
 
-def embed_text(embeddable: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
+def text_vector(text: str, dim: int = DEFAULT_DIM, encoder: Callable[[], Callable] | None = None) -> Column:
+    """Vector of a text column, null where the text has no token: hashed token counts, or what the
+    caller's encoder gives. ``encoder()`` runs once per task and returns a function from a list of
+    texts to as many vectors."""
+    if encoder is None:
+        return _count_vector(dim)(F.transform(tokens(text), lambda t: token_bucket(t, dim)))
+
+    @F.pandas_udf("array<float>")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = encoder()
+        for texts in batches:
+            vectors = encode([t or "" for t in texts]) if len(texts) else []
+            yield pd.Series([np.asarray(v, dtype=np.float32) for v in vectors], dtype=object)
+
+    return F.when(F.size(tokens(text)) > 0, encoded(F.col(text)))
+
+
+def embed_text(embeddable: DataFrame, dim: int = DEFAULT_DIM, encoder: Callable[[], Callable] | None = None) -> DataFrame:
     """One unit vector per distinct item_id, computed row by row with no shuffle beyond the
     item_id de-duplication.
 
     Token buckets are computed JVM-side (split, MD5, modulo) and only the small bucket array
     crosses to Python, where one Arrow batch at a time is counted and normalized. The vector is
     a pure function of the description, so equal descriptions get equal vectors. A description
-    without tokens gets zeros and embed_ok false.
+    without tokens gets zeros and embed_ok false. ``encoder`` replaces the token counts (see
+    text_vector); ``dim`` is then the length of its vectors.
     """
     # Each output row carries a dim-float vector, hundreds of times the size of its input row.
     # Adaptive execution sizes post-shuffle partitions by the (small) input and would fold this
@@ -123,8 +144,7 @@ def embed_text(embeddable: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     parts = int(embeddable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     items = (embeddable.select("item_id", "description").repartition(parts, "item_id")
              .dropDuplicates(["item_id"]))
-    buckets = F.transform(tokens("description"), lambda t: token_bucket(t, dim))
-    vector = _count_vector(dim)(buckets)
+    vector = text_vector("description", dim, encoder)
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
     return (
         items.select("item_id", "description", vector.alias("v"))
@@ -134,21 +154,16 @@ def embed_text(embeddable: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
 
 
 # ---- documents and index ------------------------------------------------------------------------
-def search_documents(embeddable: DataFrame, embedded: DataFrame | None = None) -> DataFrame:
-    """One document per safe key: item fields with defaults, trimmed text and its vector. When
-    several item_ids share a key the greatest item_id is kept.
-
-    Without ``embedded`` the documents carry no vector column (search reads the text and builds
-    sparse vectors itself); embed_ok is then whether the description has any token, which is
-    exactly when its embedding is non-zero.
+def search_documents(embeddable: DataFrame, dim: int | None = None, encoder: Callable[[], Callable] | None = None) -> DataFrame:
+    """One document per safe key: item fields with defaults, trimmed text and its vector of ``dim``
+    values. When several item_ids share a key the greatest item_id is kept.
+
+    Keys are settled on the text rows and vectors computed last, so no vector is ever shuffled.
+    Without ``dim`` the documents carry no vector column (search reads the text and builds sparse
+    vectors itself). embed_ok is whether the description has any token, which is exactly when its
+    vector is not all zeros.
     """
-    items = embeddable.dropDuplicates(["item_id"])
-    if embedded is not None:
-        items = items.join(embedded.select("item_id", "content_vector", "embed_ok"), "item_id")
-    else:
-        items = items.withColumn("embed_ok", F.size(tokens("description")) > 0)
-    vector_cols = ["content_vector"] if embedded is not None else []
-    docs = items.select(
+    docs = embeddable.select(
         search_key("item_id").alias("id"), "item_id",
         *[F.coalesce(c, F.lit("")).alias(c) for c in ["project_id", "section_id", "sheet_name"]],
         F.coalesce("source_row", F.lit(0)).alias("source_row"),
@@ -158,11 +173,43 @@ def search_documents(embeddable: DataFrame, embedded: DataFrame | None = None) -
         F.coalesce("unit", F.lit("")).alias("unit"),
         F.coalesce("unit_rate", F.lit(0.0)).alias("unit_rate"),
         F.coalesce("total_cost", F.lit(0.0)).alias("total_cost"),
-        strip_ws(F.coalesce("description", F.lit(""))).alias("vector_content"),
-        *vector_cols, "embed_ok",
+    ).where(F.col("id").isNotNull())
+    if dim is not None:  # as in embed_text: the output is far larger than the rows that are dealt out
+        docs = docs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    docs = docs.groupBy("id").agg(F.max_by(F.struct(*docs.columns[1:]), "item_id").alias("d")).select("id", "d.*")
+    docs = docs.withColumn("vector_content", strip_ws("description")).withColumn("embed_ok", F.size(tokens("description")) > 0)
+    if dim is not None:
+        zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
+        docs = docs.withColumn("content_vector", F.coalesce(text_vector("description", dim, encoder), zeros))
+    return docs.select(*[c for c in DOCUMENT_COLUMNS if c in docs.columns])
+
+
+def index_outcomes(items: DataFrame) -> DataFrame:
+    """What becomes of every scanned row: per item_id and outcome the number of its rows.
+
+    Rows without a usable description or item_id are 'filtered' with a reason; rows whose key goes to
+    a greater item_id are 'merged' into ``kept``, as are repeats of an indexed item_id, of which one
+    row is 'indexed'.
+    """
+    usable = embeddable_filter(items).where(F.col("item_id").isNotNull())
+    d = F.lower(strip_ws("description"))
+    blank = F.col("description").isNull() | (d == "") | (d == "nan")
+    filtered = (
+        items.where(blank | F.col("item_id").isNull())
+        .groupBy("item_id", F.when(blank, F.lit("no_description")).otherwise(F.lit("no_item_id")).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select("item_id", F.lit("filtered").alias("outcome"), "reason", F.lit(None).cast("string").alias("kept"), "n_rows")
     )
-    keep = docs.groupBy("id").agg(F.max("item_id").alias("item_id"))
-    return docs.join(keep, ["id", "item_id"], "left_semi").select(*[c for c in DOCUMENT_COLUMNS if c in docs.columns])
+    counted = usable.groupBy(search_key("item_id").alias("key"), "item_id").agg(F.count(F.lit(1)).alias("n"))
+    kept = counted.groupBy("key").agg(F.max("item_id").alias("kept"))
+    own = F.col("kept") == F.col("item_id")
+    none = F.lit(None).cast("string")
+    parts = F.array(
+        F.struct(F.lit("indexed").alias("outcome"), none.alias("reason"), own.cast("long").alias("n_rows")),
+        F.struct(F.lit("merged").alias("outcome"), F.when(own, F.lit("repeated_item")).otherwise(F.lit("shared_key")).alias("reason"),
+                 (F.col("n") - own.cast("long")).alias("n_rows")))
+    merged = counted.join(kept, "key").select("item_id", "kept", F.inline(parts)).where("n_rows > 0")
+    return filtered.unionByName(merged)
 
 
 def search_key_collisions(items: DataFrame) -> DataFrame:
@@ -208,11 +255,15 @@ def batch_health(results: DataFrame) -> DataFrame:
 
 # ---- search -------------------------------------------------------------------------------------
 def _top_k(scored: DataFrame, probes: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Keep each probe's top_k hits by score descending, then id; rank from 1."""
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("id"))
+    """Keep each probe's top_k hits by score descending, then id; rank from 1. Hits are first ranked
+    within slices of their ids, and only the best top_k of each slice together."""
+    best = [F.col("score").desc(), F.col("id")]
     return (
         scored.join(probes.select("query_id", "top_k"), "query_id")
-        .withColumn("rank", F.row_number().over(order))
+        .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(RANK_SLICES)))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("query_id", "slice").orderBy(*best)))
+        .where(F.col("rank") <= F.col("top_k"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*best)))
         .where(F.col("rank") <= F.col("top_k"))
         .select("query_id", "id", "score", F.col("rank").cast("int").alias("rank"), *extra)
     )
@@ -241,25 +292,19 @@ def vector_topk(documents: DataFrame, probes: DataFrame, dim: int = DEFAULT_DIM)
     return _top_k(scored, probes)
 
 
-def vector_ann(documents: DataFrame, probes: DataFrame, dim: int = DEFAULT_DIM, common_share: float = 0.05) -> DataFrame:
-    """Approximate top_k per probe: candidates come only from the probe's selective buckets.
+def vector_ann(documents: DataFrame, probes: DataFrame, dim: int = DEFAULT_DIM, n_seeds: int = 4) -> DataFrame:
+    """Approximate top_k per probe: candidates share one of the probe's ``n_seeds`` rarest buckets.
 
-    A bucket held by more than ``common_share`` of the documents (a very common word) does not
-    generate candidates, unless the probe has no other bucket; every candidate is then scored
-    exactly over all its buckets. This avoids the largest join fan-out at the cost of missing
-    documents that share only common words with the probe.
+    Every candidate is scored exactly over all buckets. Documents that share only commoner words with
+    a longer probe are missed; probes of up to ``n_seeds`` buckets get the exact result. The number of
+    seeds is the same at every data size.
     """
-    docs = document_vectors(documents, dim)
-    n_docs = F.broadcast(docs.agg(F.count_distinct("id").alias("n_docs")).withColumn("one", F.lit(1)))  # one row
-    df = docs.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     pv = probe_vectors(probes, dim)
-    rated = (
-        pv.join(df, "bucket", "left").withColumn("one", F.lit(1)).join(n_docs, "one")
-        .withColumn("common", F.coalesce(F.col("df"), F.lit(0)) > F.lit(common_share) * F.greatest(F.col("n_docs"), F.lit(1)))
-    )
-    has_rare = rated.groupBy("query_id").agg(F.bool_or(~F.col("common")).alias("has_rare"))
-    seeds = rated.join(has_rare, "query_id").where(~F.col("common") | ~F.col("has_rare")).select("query_id", "bucket")
-    candidates = seeds.join(docs.select("bucket", "id"), "bucket").select("query_id", "id").distinct()
+    docs = document_vectors(documents, dim).join(pv.select("bucket").distinct(), "bucket", "left_semi")
+    held = docs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_docs"))
+    rarest = Window.partitionBy("query_id").orderBy("n_docs", "bucket")
+    seeded = pv.join(held, "bucket").withColumn("seed", F.row_number().over(rarest) <= n_seeds)
+    candidates = seeded.where("seed").select("query_id", "bucket").join(docs.select("bucket", "id"), "bucket").select("query_id", "id").distinct()
     scored = (
         candidates.join(pv.withColumnRenamed("weight", "wq"), "query_id")
         .join(docs.withColumnRenamed("weight", "wd"), ["id", "bucket"])
@@ -270,20 +315,21 @@ def vector_ann(documents: DataFrame, probes: DataFrame, dim: int = DEFAULT_DIM,
 
 
 def keyword_search(documents: DataFrame, probes: DataFrame) -> DataFrame:
-    """BM25 (k1 1.2, b 0.75) over document descriptions; hits with score > 0, top_k per probe."""
-    doc_tokens = documents.select("id", tokens("description").alias("toks"))
-    lengths = doc_tokens.select("id", F.size("toks").alias("dl"))
-    stats = F.broadcast(lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).withColumn("one", F.lit(1)))
+    """BM25 (k1 1.2, b 0.75) over document descriptions; hits with score > 0, top_k per probe. Only
+    words that some probe asks for are counted."""
+    doc_tokens = documents.select("id", tokens("description").alias("toks")).withColumn("dl", F.size("toks"))
+    stats = F.broadcast(doc_tokens.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).withColumn("one", F.lit(1)))  # one row
+    terms = probes.select("query_id", F.explode(F.array_distinct(tokens("query_text"))).alias("term"))
     postings = (
-        doc_tokens.select("id", F.explode("toks").alias("term"))
-        .groupBy("term", "id").agg(F.count(F.lit(1)).alias("tf"))
+        doc_tokens.select("id", "dl", F.explode("toks").alias("term"))
+        .join(terms.select("term").distinct(), "term", "left_semi")
+        .groupBy("term", "id", "dl").agg(F.count(F.lit(1)).alias("tf"))
     )
     dfs = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    terms = probes.select("query_id", F.explode(F.array_distinct(tokens("query_text"))).alias("term"))
     idf = F.log(1 + (F.col("n") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / F.col("avgdl"))
     scored = (
-        terms.join(dfs, "term").join(postings, "term").join(lengths, "id").withColumn("one", F.lit(1)).join(stats, "one")
+        terms.join(dfs, "term").join(postings, "term").withColumn("one", F.lit(1)).join(stats, "one")
         .select("query_id", "id", (idf * F.col("tf") * (BM25_K1 + 1) / norm).alias("s"))
         .groupBy("query_id", "id").agg(F.round(F.sum("s"), SCORE_DECIMALS).alias("score"))
         .where(F.col("score") > 0)

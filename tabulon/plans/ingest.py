@@ -273,13 +273,21 @@ class IngestRun:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        """Every merged item that does not load, with the stage and reason that stopped it."""
+        """Every extracted row and section that does not load, with the stage and reason that stopped
+        it. Heading rows count as lost rows too: their text lives on in the items below them.
+        Sections have no row_idx."""
+        headings = X.heading_rows(self.extracted).select(*ROW_KEY, F.lit("heading_merge").alias("stage"), F.lit("heading").alias("reason"))
         gate = self.gated.where(~F.col("accepted")).select(*ROW_KEY, F.lit("cost_gate").alias("stage"), "reason")
         schema = self.checked.where(~F.col("valid")).select(
             *ROW_KEY, F.lit("schema").alias("stage"), F.array_join("violations", ",").alias("reason"))
         orphan = self.checked.where(F.col("orphan_reason").isNotNull()).select(
             *ROW_KEY, F.lit("orphan").alias("stage"), F.col("orphan_reason").alias("reason"))
-        return gate.unionByName(schema).unionByName(orphan)
+        return headings.unionByName(gate).unionByName(schema).unionByName(orphan).unionByName(self.section_rejects)
+
+    @cached_property
+    def section_rejects(self) -> DataFrame:
+        """Sections that do not load for want of their project."""
+        return self.orphans.where((F.col("kind") == "section") & ~F.col("valid")).select(*ROW_KEY, F.lit("section").alias("stage"), "reason")
 
     # ---- reports ---------------------------------------------------------------------------
     def sheet_report(self, loaded_items: DataFrame | None = None) -> DataFrame:

@@ -20,7 +20,8 @@ CSV_COLUMNS = {
     "UnitRate": "unit_rate",
     "TotalCost": "total_cost",
 }
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_items_csv(items: DataFrame, path: str) -> None:
@@ -33,8 +34,3 @@ def read_items_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export with every column as text (no inference), by column name."""
     schema = ", ".join(f"`{name}` string" for name in CSV_COLUMNS)
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-
-
-def as_export_rows(csv_rows: DataFrame) -> DataFrame:
-    """The export's columns renamed to the item export table's names."""
-    return csv_rows.select(*[F.col(name).alias(src) for name, src in CSV_COLUMNS.items()])
