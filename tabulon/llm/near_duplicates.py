@@ -5,6 +5,10 @@ once per shingle and gives two values, the smallest and the largest; either agre
 documents with a chance equal to their Jaccard similarity. Documents that agree on all four values of
 any of ``BANDS`` bands are compared: first by all their values, then, where those leave a doubt, by
 their full sets.
+
+Two searches find the links. The first checks each document against few partners in each bucket and
+joins nearly all that belong together. The second covers the rest: in buckets that still hold
+documents of several components, every pair across components that the values allow.
 """
 
 from __future__ import annotations
@@ -28,10 +32,11 @@ SIMILAR = 75
 #: Share of equal values below which a pair is not compared further (4 standard deviations below the
 #: border), and from which it is nearly sure to be a link.
 POSSIBLE, LIKELY = 0.60, 0.88
-#: Members compared with one another at a time. Larger buckets are dealt into such blocks, otherwise
-#: in each band, so that the members of a large group keep meeting one another.
+#: Members compared with one another at a time. The first search deals larger buckets into such blocks,
+#: otherwise in each band; the second brings every two blocks together.
 BLOCK = 2048
-#: Partners outside its own cluster that a member is checked against in each bucket, the likeliest first.
+#: Partners outside its own cluster that the first search checks a member against in each bucket, the
+#: likeliest first.
 PARTNERS = 32
 
 _FACTORS = np.random.default_rng(75).integers(0, 2**62, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,8 +107,22 @@ def likely_pairs(short: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     return a[new], b[new]
 
 
+def open_pairs(short: np.ndarray, band: int, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows with different roots whose values allow a link, unless an earlier band also
+    brings the two together. Rows of the commonest root are not compared with one another."""
+    values, bands = short[:, : 2 * PERMUTATIONS], short[:, 2 * PERMUTATIONS :].copy().view(np.uint32)
+    kinds, counts = np.unique(roots, return_counts=True)
+    left, right = [np.empty(0, int)], [np.empty(0, int)]
+    for i in np.flatnonzero(roots != kinds[counts.argmax()]):
+        apart = np.flatnonzero((roots != roots[i]) & ~(bands[:, :band] == bands[i, :band]).any(1))
+        found = apart[(values[apart] == values[i]).mean(1) >= POSSIBLE]
+        left.append(np.full(len(found), i)), right.append(found)
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of each run of rows with equal ``key`` and ``block``; runs may span batches."""
+    """Pairs of each run of rows with equal ``key`` and ``block``, by ``open_pairs`` if the rows have a
+    ``root``, else by ``likely_pairs``. Runs may span batches."""
     rest: pa.Table | None = None
 
     def pairs(table: pa.Table, whole: bool) -> tuple[pa.RecordBatch, pa.Table]:
@@ -115,7 +134,11 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         out = []
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             if end - start > 1:
-                a, b = likely_pairs(values[start:end], int(keys[start]) & (BANDS - 1))
+                band = int(keys[start]) & (BANDS - 1)
+                if "root" in table.column_names:
+                    a, b = open_pairs(values[start:end], band, table["root"].to_numpy()[start:end])
+                else:
+                    a, b = likely_pairs(values[start:end], band)
                 out.append(np.stack([nodes[start + a], nodes[start + b]]))
         a, b = np.concatenate([np.empty((2, 0), np.int64), *out], 1)
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"]), table.slice(cuts[-1])
@@ -138,6 +161,30 @@ def _packed_set(texts: pa.Array) -> pa.Array:
     return pa.array([shingle_set(t.as_py()).tobytes() for t in texts], pa.binary())
 
 
+def _dealt_by_root(members: DataFrame) -> DataFrame:
+    """Members (``key``, ``node``, ``root``) of the buckets with several roots, dealt into blocks so that
+    every two with different roots meet in one.
+
+    A bucket's commonest root and its other members are cut into parts of ``BLOCK`` each; a block is
+    one part of the others with one further part. So a large group that is already joined costs no more
+    than its few outsiders require.
+    """
+    roots = members.groupBy("key", "root").agg(F.count("*").alias("n"))
+    buckets = roots.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("inside"), F.sum("n").alias("size"))
+    buckets = buckets.filter("size > inside").select(
+        "key", "main", F.ceil(F.col("inside") / BLOCK).cast("int").alias("m"), F.ceil((F.col("size") - F.col("inside")) / BLOCK).cast("int").alias("o")
+    )
+    m, o, width = F.col("m"), F.col("o"), F.col("m") + F.col("o")
+    part = F.pmod(F.xxhash64("node"), F.when(F.col("root") == F.col("main"), m).otherwise(o)).cast("int")
+    inside = F.transform(F.sequence(F.lit(0), o - 1), lambda x: x * width + F.col("part"))
+    outside = F.transform(
+        F.sequence(F.lit(0), width - 1),
+        lambda x: F.when((x < m) | (x - m < F.col("part")), F.col("part") * width + x).when(x - m > F.col("part"), (x - m) * width + m + F.col("part")),
+    )
+    blocks = F.when(F.col("root") == F.col("main"), inside).otherwise(F.array_compact(outside))
+    return members.join(buckets, "key").withColumn("part", part).select("key", "node", "root", F.explode(blocks).alias("block"))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's key with ``n_shingles`` (size of its set), ``component_id`` (smallest key among the
     documents it is linked with, directly or through others) and ``kept`` (whether that is its own).
@@ -163,22 +210,40 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     met = members.join(shared, "key").select("key", "node", F.pmod(F.xxhash64("node", "key"), blocks).cast("int").alias("block"))
     values = sketches.join(nodes.select("node", F.col("least").alias("id")), ["node", "id"]).select("node", "values")
-    met = met.join(values, "node").repartition("key", "block").sortWithinPartitions("key", "block")
-    met.select("key", "block", "node", "values").mapInArrow(_bucket_pairs, "a long, b long").distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-
-    involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(involved, "node").select("node", F.col("least").alias("id"))
-    sets = source.join(wanted, "id").select("node", F.arrow_udf(_packed_set, "binary")("text").alias("shingles"))
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    links = (
-        pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
-        .join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
-        .filter(F.arrow_udf(_is_link, "boolean")("x", "y"))
-        .select("a", "b")
-    )
-    groups = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    def search(dealt: DataFrame, name: str) -> DataFrame:
+        """Pairs found among the dealt members, as written."""
+        dealt = dealt.join(values, "node").repartition("key", "block").sortWithinPartitions("key", "block")
+        columns = [c for c in ("key", "block", "node", "values", "root") if c in dealt.columns]
+        dealt.select(columns).mapInArrow(_bucket_pairs, "a long, b long").distinct().write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = nodes.join(involved, "node").select("node", F.col("least").alias("id"))
+        sets = source.join(wanted, "id").select("node", F.arrow_udf(_packed_set, "binary")("text").alias("shingles"))
+        sets.write.parquet(f"{folder}/{name}")
+        sets = spark.read.parquet(f"{folder}/{name}")
+        return (
+            pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
+            .join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
+            .filter(F.arrow_udf(_is_link, "boolean")("x", "y"))
+            .select("a", "b")
+        )
+
+    pairs = search(met, "pairs")
+    groups = nodes.join(connected_components(linked(pairs, "sets")), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups.write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+
+    rest = search(_dealt_by_root(met.select("key", "node").join(groups.select("node", "root"), "node")), "rest")
+    rest = rest.join(pairs, ["a", "b"], "left_anti")
+    if not rest.isEmpty():
+        root = groups.select("node", "root")
+        late = linked(rest, "rest-sets").join(root.withColumnsRenamed({"node": "a", "root": "x"}), "a").join(root.withColumnsRenamed({"node": "b", "root": "y"}), "b")
+        joined = connected_components(late, "x", "y").withColumnsRenamed({"node": "root", "root": "wider"})
+        groups = groups.join(joined, "root", "left").withColumn("root", F.coalesce("wider", "root")).drop("wider")
     least = groups.groupBy("root").agg(F.min("least").alias("component"))
     found = groups.join(least, "root").select("node", "component")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 
 from tabulon.llm import bpe
+from tabulon.llm import near_duplicates as nd
 from tabulon.llm.components import connected_components
 from tabulon.llm.lines import drop_repeated_lines
 from tabulon.llm.near_duplicates import near_duplicates
@@ -47,6 +48,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == expected
 
 
+def test_second_search_brings_all_roots_together(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 3)
+    rows = [(1, n, 0 if n < 10 else n) for n in range(18)] + [(2, n, 5) for n in range(4)]
+    blocks = {}
+    for r in nd._dealt_by_root(spark.createDataFrame(rows, "key long, node long, root long")).collect():
+        blocks.setdefault((r.key, r.block), set()).add((r.node, r.root))
+    met = {(a[0], b[0]) for (key, _), rows in blocks.items() for a in rows for b in rows if key == 1 and a[1] != b[1]}
+    assert met == {(a, b) for _, a, x in rows[:18] for _, b, y in rows[:18] if x != y}
+    assert {key for key, _ in blocks} == {1}
+
+
+def test_open_pairs_are_those_across_roots():
+    words = np.arange(1, 400, dtype=np.uint64) * np.uint64(2654435761)
+    sets = [words, words[20:], words[40:], words[300:]]
+    short = np.stack([np.frombuffer(nd.sketch(nd.mix(x))[2], dtype=np.uint8) for x in sets])
+    a, b = nd.open_pairs(short, 0, np.array([7, 7, 8, 9]))
+    assert {(min(x), max(x)) for x in zip(a.tolist(), b.tolist(), strict=True)} == {(0, 2), (1, 2)}
+
+
 def test_first_of_similar_lines_stays(spark):
     line, other = sentence(3, 30), sentence(4, 30)
     rows = [(2, f"{line}\nshort\n{other}", "x"), (1, line[:-6] + "end", "x"), (3, f"short\n{other}\n{other}", "x"), (4, None, "x"), (5, "", "x"), (None, line, "x")]
