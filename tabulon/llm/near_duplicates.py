@@ -242,7 +242,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     if not rest.isEmpty():
         root = groups.select("node", "root")
         late = linked(rest, "rest-sets").join(root.withColumnsRenamed({"node": "a", "root": "x"}), "a").join(root.withColumnsRenamed({"node": "b", "root": "y"}), "b")
-        joined = connected_components(late, "x", "y").withColumnsRenamed({"node": "root", "root": "wider"})
+        joined = connected_components(late, "x", "y").select(F.col("node").alias("root"), F.col("root").alias("wider"))
         groups = groups.join(joined, "root", "left").withColumn("root", F.coalesce("wider", "root")).drop("wider")
     least = groups.groupBy("root").agg(F.min("least").alias("component"))
     found = groups.join(least, "root").select("node", "component")

@@ -29,7 +29,15 @@ def test_components_of_chains_and_cycles(spark):
     assert found == {**dict.fromkeys(range(31), 0), **dict.fromkeys((100, 101, 102), 100)}
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("searches", ["both", "second only"])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, searches):
+    def second_only(batches, find=nd._bucket_pairs):
+        batches = list(batches)
+        if batches and "root" in batches[0].schema.names:
+            yield from find(iter(batches))
+
+    if searches == "second only":
+        monkeypatch.setattr(nd, "_bucket_pairs", second_only)
     base = sentence(1, 120).split()
     rows = [(50 + i, " ".join([*base[:i], "changed", *base[i + 1 :]])) for i in range(0, 100, 9)]
     rows += [(1, sentence(2, 80)), (2, sentence(2, 80).upper()), (3, None), (4, " \t"), (5, "one two"), (6, "one  TWO"), (7, sentence(9, 4000)), (None, "one two"), (1, sentence(2, 80))]
