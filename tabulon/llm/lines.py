@@ -3,17 +3,23 @@
 Lines of at least ``SHORTEST`` characters are sets of character runs. Lines whose signatures agree in
 a band are compared on their full sets; linked lines form components, of which only the first line
 (by document key, then position) stays. Equal lines are one node throughout.
+
+Two searches find the links. The first compares each line with two lines of its bucket and joins most
+that belong together. The second compares all lines of different components that share a bucket.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import connected_components
 from tabulon.llm.hashing import char_shingle_set, mix, run_hashes, shared_share
+from tabulon.llm.near_duplicates import _dealt_by_root
 from tabulon.session import run_dir
 
 SHORTEST = 40
@@ -78,6 +84,48 @@ def _is_link(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([similar(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.bool_())
 
 
+def joined_roots(texts: list[str], roots: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of roots that similar lines join, no more than it takes to connect them. Every two lines
+    with different roots are compared, by counting the runs that a line shares with all others."""
+    sets = [char_shingle_set(text, SHINGLE) for text in texts]
+    sizes = np.array([len(x) for x in sets])
+    _, runs, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(runs, kind="stable")]
+    begins, starts = np.cumsum(counts) - counts, np.cumsum(sizes) - sizes
+    kinds, group, members = np.unique(roots, return_inverse=True, return_counts=True)
+    found = []
+    for i in np.flatnonzero(group != members.argmax()):
+        own = runs[starts[i] : starts[i] + sizes[i]]
+        n = counts[own]
+        both = np.bincount(holders[np.repeat(begins[own] - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
+        for j in np.flatnonzero((100 * both >= SIMILAR * (sizes + sizes[i] - both)) & (group != group[i])):
+            if group[j] != group[i]:
+                found.append((int(roots[i]), int(roots[j])))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def _joined_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``joined_roots`` of each run of rows with equal ``key`` and ``block``. Runs may span batches."""
+
+    def result(table: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+        texts, roots = table["line_text"].to_pylist(), table["root"].to_numpy()
+        found = [pair for i, j in zip(cuts[:-1], cuts[1:], strict=True) for pair in joined_roots(texts[i:j], roots[i:j])]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    rest: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        new = (np.diff(table["key"].to_numpy()) != 0) | (np.diff(table["block"].to_numpy()) != 0)
+        cuts = np.append(0, np.flatnonzero(new) + 1)
+        yield result(table.slice(0, cuts[-1]), cuts)
+        rest = table.slice(cuts[-1])
+    if rest is not None and len(rest):
+        yield result(rest, np.array([0, len(rest)]))
+
+
 def _split_by(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among a few, and all others, told apart by a bit table of a fixed
     128 kB; so only the first need a shuffle to be joined. Null keys are among the others."""
@@ -101,14 +149,14 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     signed.write.parquet(f"{folder}/lines")
     signed = spark.read.parquet(f"{folder}/lines")
 
-    bands = signed.select(F.explode("keys").alias("key"), "node")
-    order = Window.partitionBy("key").orderBy("node")
-    met = bands.withColumns({"first": F.first("node").over(order), "before": F.lag("node").over(order)}).filter("before != node")
-    pairs = met.select("node", F.explode(F.array("first", "before")).alias("other")).distinct()
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    # Equal lines are merged before they meet others, so a line that many documents share counts once.
+    bands = signed.select("node", "keys").distinct().select(F.explode("keys").alias("key"), "node")
+    shared = bands.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first != last")
+    bands.join(shared, "key").write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+    pairs = met.select("node", F.explode(F.array("first", "last")).alias("other")).filter("node != other").distinct()
 
-    involved = pairs.select("node").union(pairs.select("other")).distinct()
+    involved = met.select("node").distinct()
     places = signed.select("id", "line", "node").join(involved, "node").groupBy("node").agg(F.min(F.struct("id", "line")).alias("at"))
     places.select("node", "at.*").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
@@ -123,7 +171,14 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
         .join(texts.withColumnsRenamed({"node": "other", "line_text": "y"}), "other")
         .filter(F.arrow_udf(_is_link, "boolean")("x", "y"))
     )
-    roots = connected_components(links, "node", "other")
+    groups = involved.join(connected_components(links, "node", "other"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups.write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+
+    dealt = _dealt_by_root(met.select("key", "node").join(groups, "node")).join(texts, "node").select("key", "block", "root", "line_text")
+    late = dealt.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(_joined_in_blocks, "a long, b long")
+    wider = connected_components(late).select(F.col("node").alias("root"), F.col("root").alias("wider"))
+    roots = groups.join(wider, "root", "left").select("node", F.coalesce("wider", "root").alias("root"))
 
     lines = signed.select("id", "line", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = lines.groupBy("root").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).filter("n > 1")

@@ -11,7 +11,7 @@ import tiktoken
 from tabulon.llm import bpe
 from tabulon.llm import near_duplicates as nd
 from tabulon.llm.components import connected_components
-from tabulon.llm.lines import drop_repeated_lines
+from tabulon.llm.lines import SHINGLE, drop_repeated_lines
 from tabulon.llm.near_duplicates import near_duplicates
 from tabulon.llm.pages import extract_main_text, shared_lines
 from tabulon.llm.token_counts import count_document_tokens
@@ -86,6 +86,18 @@ def test_first_of_similar_lines_stays(spark):
     assert {r.line for r in found.values()} == {"x"}
 
 
+def test_near_copies_among_lines_of_one_template(spark):
+    pick, base, rows = random.Random(8), sentence(5, 60).split(), []
+    for i in range(400):
+        line = " ".join(f"{pick.randrange(10**5)}" if pick.random() < 0.12 else word for word in base)
+        rows += [(i, line), (1000 + i, line + "."), (2000 + i, "!" + line)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("n_dropped_lines = 0").collect()
+    runs = [{line[k : k + SHINGLE] for k in range(len(line) - SHINGLE + 1)} for _, line in rows[::3]]
+    alone = [i for i, a in enumerate(runs) if not any(100 * len(a & b) >= 75 * len(a | b) for b in runs[:i] + runs[i + 1 :])]
+    assert len(alone) > 300
+    assert {r.doc_id for r in found if r.doc_id % 1000 in alone} == set(alone)
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks()
