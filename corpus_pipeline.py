@@ -23,6 +23,7 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Documents without lines that nearly repeat an earlier one. A document left without any word
     was a copy as a whole and goes."""
     changed = lines.drop_repeated_lines(docs)
+    changed = changed.join(lines.copied_rests(docs, changed), "doc_id", "left_anti")
     changed = changed.filter((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return changed.withColumn("n_chars", F.when(F.col("n_dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -204,3 +204,16 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     joined = joined.withColumns({text: F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(F.col(text)), "n_dropped_lines": F.size(gone)})
     columns = [*documents.drop("n_dropped_lines").columns, "n_dropped_lines"]
     return joined.select(columns).unionByName(same.withColumn("n_dropped_lines", F.lit(0)).select(columns))
+
+
+def copied_rests(documents: DataFrame, changed: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keys of the documents that are copies although short lines of them stay: those that lost lines
+    in ``changed`` (see ``drop_repeated_lines``) and whose remaining lines are all shorter than
+    ``SHORTEST`` and stand in documents with smaller keys too. Blank lines do not count."""
+    short = lambda line: (F.length(line) < SHORTEST) & line.rlike(r"[^\x20\x09-\x0D]")
+    parts = F.split(text, "\n")
+    rests = changed.filter((F.col("n_dropped_lines") > 0) & ~F.exists(parts, lambda line: F.length(line) >= SHORTEST))
+    rests = rests.select(F.col(key).alias("id"), F.explode(F.array_distinct(F.filter(parts, short))).alias("rest"))
+    places = documents.filter(F.col(key).isNotNull()).select(F.col(key).alias("at"), F.explode(F.filter(parts, short)).alias("rest"))
+    first = places.groupBy("rest").agg(F.min("at").alias("first"))
+    return rests.join(first, "rest").groupBy("id").agg(F.bool_and(F.col("first") < F.col("id")).alias("copied")).filter("copied").select(F.col("id").alias(key))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tabulon.llm import bpe
 from tabulon.llm import near_duplicates as nd
 from tabulon.llm.components import connected_components
@@ -98,6 +99,23 @@ def test_near_copies_among_lines_of_one_template(spark):
     assert {r.doc_id for r in found if r.doc_id % 1000 in alone} == set(alone)
 
 
+DOCUMENT = "doc_id long, text string, n_chars long"
+
+
+def test_copies_leave_no_short_lines(spark):
+    body = sentence(12, 30)
+    rows = [(1, f"Title\n{body}\nEnd"), (2, f"Title\n{body}\nEnd"), (3, f"Own title\n{body}"), (4, "Title")]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], DOCUMENT)
+    found = {r.doc_id: r.text for r in corpus_pipeline.line_deduplication(spark, docs, "").collect()}
+    assert found == {1: rows[0][1], 3: "Own title", 4: "Title"}
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, sentence(13, 30), 1), (1, sentence(13, 30), 1), (2, sentence(14, 30), 1), (3, None, 0), (3, None, 0), (None, "a b", 3), (None, "a b", 3)]
+    found = corpus_pipeline.near_duplicate_removal(spark, spark.createDataFrame(rows, DOCUMENT), "").collect()
+    assert sorted(map(str, (r.doc_id for r in found))) == ["1", "2", "3", "3", "None", "None"]
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks()
