@@ -20,8 +20,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that nearly repeat an earlier one. A document left without any word
-    was a copy as a whole and goes."""
+    """Documents without lines that nearly repeat an earlier one. A document left without any word, or
+    only with short lines that all stand in earlier documents, was a copy as a whole and goes."""
     changed = lines.drop_repeated_lines(docs)
     changed = changed.join(lines.copied_rests(docs, changed), "doc_id", "left_anti")
     changed = changed.filter((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
@@ -32,7 +32,11 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, folder: str) ->
     """One document, that with the smallest id, of each group of near-duplicates. Of rows that repeat
     the same id and text one stays."""
     found = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    several = kept.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    again = kept.join(several, "doc_id", "left_semi").select(docs.columns)
+    single = again.filter("text is not null").dropDuplicates(["doc_id", "text"])
+    return kept.join(several, "doc_id", "left_anti").select(docs.columns).union(single).union(again.filter("text is null"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
