@@ -1,7 +1,7 @@
 """Secret scan: fixed credential forms, and tokens that a battery of randomness tests finds random.
 
 A candidate is a run of 20 or more letters, digits and ``+/_=-``. Its encoding is inferred from its
-characters: hexadecimal, base 32 or base 64 (both alphabets). Over the positions of its characters
+characters: hexadecimal in either case, base 32 or base 64 (both alphabets). Over the positions of its characters
 in that alphabet three tests ask whether it looks drawn at random:
 
 * chi-squared: are all characters of the alphabet equally likely?
@@ -37,6 +37,7 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: a uniform use of the alphabet (the alphabet's size times the chance that two letters agree, less 1).
 ENCODINGS = (
     ("hex", "0123456789abcdef", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", 2.0),
+    ("upper hex", "0123456789ABCDEF", r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", 2.0),
     ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^[A-Z2-7]+$", 1.1),
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", r"", 3.2),
 )
