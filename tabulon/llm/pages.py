@@ -1,8 +1,9 @@
 """Main text of web pages by differencing them against their nearest neighbour.
 
 Pages of one host share menus, notices and footers but not articles. Pages are ordered by host and
-URL path, each is aligned with the nearest page before it (the first of a run with the one after),
-and the lines of their longest common subsequence are deleted.
+URL path, each is aligned with the nearest page before it whose text differs in substance (or, without
+one, with the nearest such page after it), and the lines of their longest common subsequence are
+deleted. A page that has no such neighbour, or would lose every line, keeps its lines.
 
 Differencing alone would also delete an article that a mirror page repeats, and keep a footer that
 only one page has. So where a page marks its article (``<article>`` or ``<main>``), the lines
@@ -33,6 +34,10 @@ MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies "
     "footer menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget".split()
 )
+#: Elements that hold the page or its article, whatever their class says.
+WHOLE = frozenset("html body main article".split())
+#: Lines from this length on count as prose when two pages are compared.
+PROSE = 80
 SPACE = " \t\n\r\f\v "
 
 
@@ -61,7 +66,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         words = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        marked = not MARKS.isdisjoint(words.replace("-", " ").replace("_", " ").split())
+        marked = tag not in WHOLE and not MARKS.isdisjoint(words.replace("-", " ").replace("_", " ").split())
         _, hidden, article = self._open[-1] if self._open else ("", False, False)
         own_header = tag == "header" and not article
         self._open.append((tag, hidden or tag in HIDDEN or own_header or marked, article or tag in ("article", "main")))
@@ -118,37 +123,57 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     return found
 
 
+def is_copy(lines: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> bool:
+    """Whether most of a page's prose, or all of a page without prose, stands in the other page too."""
+    own = [line for line, _ in lines]
+    shared = shared_lines(own, [line for line, _ in other])
+    prose = sum(len(line) for line in own if len(line) >= PROSE)
+    if not prose:
+        return len(shared) == len(own)
+    return 2 * sum(len(own[i]) for i in shared if len(own[i]) >= PROSE) > prose
+
+
 def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
     """The page's lines that stay, joined by line breaks."""
+    if any(inside for _, inside in lines):
+        return "\n".join(line for line, inside in lines if inside)
     shared = shared_lines([line for line, _ in lines], [line for line, _ in neighbour or ()])
-    has_article = any(inside for _, inside in lines)
-    return "\n".join(line for i, (line, inside) in enumerate(lines) if (inside if has_article else i not in shared))
+    return "\n".join(line for i, (line, _) in enumerate(lines) if i not in shared or len(shared) == len(lines))
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs over pages sorted by host and path, holding one page back until its partner is known."""
-    before = before_host = waiting = None
+    """Runs over pages sorted by host and path, holding back the first pages of a host, copies of one
+    another, until one that differs from them is known."""
+    before = differing = host_before = None
+    waiting: list[tuple] = []
 
-    def result(page: tuple, neighbour: list | None) -> dict:
-        number, url, _, lines = page
+    def result(number: int, url: str, lines: list, neighbour: list | None) -> dict:
         text = main_text(lines, neighbour)
         return {"page_id": number, "url": url, "text": text, "n_chars": len(text)}
 
     for frame in frames:
         out = []
         for number, url, host, html in zip(frame["page_id"], frame["url"], frame["host"], frame["html"], strict=True):
-            page = (number, url, host, page_lines(html))
-            if waiting:
-                out.append(result(waiting, page[3] if waiting[2] == host else None))
-                waiting = None
-            if before is not None and before_host == host:
-                out.append(result(page, before))
+            lines = page_lines(html)
+            if host != host_before:
+                out += [result(*page, None) for page in waiting]
+                before, differing, host_before, waiting = None, None, host, []
+            if not lines:
+                out.append(result(number, url, lines, None))
+                continue
+            if lines == before:
+                lines = before
+            elif before is not None and not is_copy(lines, before):
+                out += [result(*page, lines) for page in waiting]
+                differing, waiting = before, []
+            before = lines
+            if differing is None:
+                waiting.append((number, url, lines))
             else:
-                waiting = page
-            before, before_host = page[3], host
+                out.append(result(number, url, lines, differing))
         yield pd.DataFrame(out, columns=["page_id", "url", "text", "n_chars"])
     if waiting:
-        yield pd.DataFrame([result(waiting, None)])
+        yield pd.DataFrame([result(*page, None) for page in waiting])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

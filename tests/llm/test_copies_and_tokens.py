@@ -169,6 +169,18 @@ def test_page_text(spark):
     assert {found[3].text, found[4].text} <= {"first", "second", "Menu\nfirst\nImprint", "Menu\nsecond\nImprint"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    article = sentence(6, 40)
+    plain = "<body><div>Menu</div><p>{}</p><div>Imprint</div></body>"
+    rows = [(1, "http://h/a", plain.format(article)), (2, "http://h/a", plain.format(article)), (3, "http://h/b", plain.format(sentence(7, 40)))]
+    rows += [(4, "http://g/a", plain.format(article)), (5, "http://g/a", plain.format(article))]
+    rows += [(6, "http://f/a", "<body class='has-sidebar'><p>Top</p><article class='social'><p>Kept</p></article></body>")]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert article in found[1] and found[1] == found[2]
+    assert found[4] == found[5] == f"Menu\n{article}\nImprint"
+    assert found[6] == "Kept"
+
+
 def test_longest_common_lines():
     assert shared_lines(list("abcbd"), list("xbcbz")) == {1, 2, 3}
     assert shared_lines([], list("a")) == set()
