@@ -23,11 +23,11 @@ from tabulon.llm.near_duplicates import _dealt_by_root
 from tabulon.session import run_dir
 
 SHORTEST = 40
-SHINGLE = 10
-#: Lines are linked from this Jaccard similarity, in percent. Eight bands of four values find a pair
-#: at the border with a chance of 98.5 %, and of 99.98 % at 90 %.
+SHINGLE = 5
+#: Lines are linked from this Jaccard similarity, in percent. Ten bands of four values find a pair
+#: at the border with a chance of 99.5 %, and of 99.999 % at 90 %.
 SIMILAR = 80
-BANDS, ROWS = 8, 4
+BANDS, ROWS = 10, 4
 
 _LINES = "array<struct<line:int,node:bigint,keys:array<bigint>>>"
 
@@ -50,15 +50,17 @@ def _signed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashed = run_hashes(codes, SHINGLE)[np.repeat(starts[long], counts) + order]
     nodes = mix(np.add.reduceat(hashed * (2 * order + 1).astype(np.uint64), firsts) + counts.astype(np.uint64))
 
-    # 24 bits for the line, 5 for the bin and 35 for the hash; sorted, a bin's first is its smallest.
-    bins, low = BANDS * ROWS, np.uint64(35)
-    dealt = np.sort(np.repeat(np.arange(len(long), dtype=np.uint64), counts) << np.uint64(40) | hashed >> np.uint64(24))
+    # The upper 32 bits number the bins of all lines, the lower 32 hold the hash within its bin; sorted,
+    # a bin's first is its smallest.
+    bins, low = BANDS * ROWS, np.uint64(32)
+    line_bins = np.repeat(np.arange(len(long), dtype=np.uint64) * np.uint64(bins), counts) << low
+    dealt = np.sort(line_bins + (hashed >> low) * np.uint64(bins))
     wanted = np.arange(len(long) * bins, dtype=np.uint64)
     found = dealt[np.minimum(np.searchsorted(dealt, wanted << low), len(dealt) - 1)]
     empty = (found >> low != wanted).reshape(-1, bins)
-    values = (found & np.uint64(2**35 - 1)).reshape(-1, bins)
+    values = (found & np.uint64(2**32 - 1)).reshape(-1, bins)
     while empty.any():
-        values = np.where(empty, np.roll(values, -1, 1) + np.uint64(2**35 + 1), values)
+        values = np.where(empty, np.roll(values, -1, 1) + np.uint64(2**32 + 1), values)
         empty = empty & np.roll(empty, -1, 1)
     keys = np.zeros((len(long), BANDS), dtype=np.uint64)
     for column in np.moveaxis(values.reshape(-1, BANDS, ROWS), 2, 0):

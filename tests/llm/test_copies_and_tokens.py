@@ -87,6 +87,12 @@ def test_first_of_similar_lines_stays(spark):
     assert {r.line for r in found.values()} == {"x"}
 
 
+def test_lines_that_differ_in_one_word(spark):
+    line = "The committee will publish its final report on the harbour works before the end of next spring."
+    docs = spark.createDataFrame([(1, line), (2, line.replace("final", "first"))], "doc_id long, text string")
+    assert sorted(r.n_dropped_lines for r in drop_repeated_lines(docs).collect()) == [0, 1]
+
+
 def test_near_copies_among_lines_of_one_template(spark):
     pick, base, rows = random.Random(8), sentence(5, 60).split(), []
     for i in range(400):
