@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import bpe, contamination, credentials, licenses, lines, near_duplicates, pages, quality, warc
+from tabulon.llm import bpe, contamination, credentials, divergence, licenses, lines, near_duplicates, pages, quality, resampling, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +107,28 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that nearly repeat an earlier line of the corpus."""
     return lines.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of each document by its likeness to the benchmark texts, and the rank of those drawn."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxic_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of two thirds of them; ``held_out`` marks the rest."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.learn_toxicity(documents, _table(spark, folder, "labels").filter(~held_out))
+    score = F.col("toxicity.score")
+    return toxicity.find_toxic_passages(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        F.when(score >= 0.7, 1).otherwise(0).alias("predicted"),
+        F.size("toxicity.passages").alias("n_passages"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and the terms that mark each."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
