@@ -29,10 +29,12 @@ def unfence(c: Column) -> Column:
 
 def strict_json_object(text: Column) -> Column:
     """The parsed variant when ``text`` is exactly one strict JSON object (double quotes, nothing
-    before or after it), else null. Within brackets anything after the object is a second element
-    or an error; the parser alone would stop at the object's end."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    before or after it), else null. The parser stops at the end of the first value, so the text is put
+    into an array before a marker: only if the object is all there is, the marker comes second. The
+    marker is the text's own hash, which no text holds."""
+    marker = F.md5(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), marker, F.lit('"]')))
+    alone = F.try_variant_get(parsed, "$[1]", "string") == marker
     return F.when(text.startswith("{") & text.endswith("}") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 

@@ -67,3 +67,13 @@ def test_text_after_the_object_is_malformed(spark):
     sheets = spark.createDataFrame([("f", i, "s", 1, 1, None) for i in range(4)], SHEETS)
     found = {r.sheet_index: r.status for r in layout_reply_parse(replies, sheets).collect()}
     assert found[0] == "no_table" and "no_table" not in (found[1], found[2], found[3])
+
+
+def test_text_around_an_object_is_malformed(spark):
+    from tabulon.operators.replies import strict_json_object
+
+    whole = ['{"a": 1}', "{}", '{"a": [1, {"b": "]}"}]}']
+    more = ['{"a":1}]}', '{"a":1}] [{"b":2}', '{"a":1}, {"b":2}', '{"a":1}, "end"]}', '{"a":1} {"b":2}', "{'a': 1}", '{"a":1', "[{}]"]
+    rows = spark.createDataFrame([(text,) for text in whole + more], "text string")
+    found = {r.text for r in rows.where(strict_json_object(rows.text).isNotNull()).collect()}
+    assert found == set(whole)
