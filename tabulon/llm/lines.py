@@ -2,23 +2,23 @@
 
 Lines of at least ``SHORTEST`` characters are sets of character runs. Lines whose signatures agree in
 a band are compared on their full sets; linked lines form components, of which only the first line
-(by document key, then position) stays. Equal lines are one node throughout.
+(by document key, then position) stays. Shorter lines have too few runs for that and count as copies
+only if they are equal. Equal lines are one node throughout; lines without a word always stay.
 
-Two searches find the links. The first compares each line with two lines of its bucket and joins most
+Two searches find the links. The first compares each line with one line of its buckets and joins most
 that belong together. The second compares all lines of different components that share a bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.llm.blocks import open_members, root_links
 from tabulon.llm.components import connected_components
-from tabulon.llm.hashing import char_shingle_set, mix, run_hashes, shared_share
+from tabulon.llm.hashing import char_shingle_set, mix, run_hashes
 from tabulon.llm.near_duplicates import _dealt_by_root
 from tabulon.session import run_dir
 
@@ -28,104 +28,102 @@ SHINGLE = 5
 #: at the border with a chance of 99.5 %, and of 99.999 % at 90 %.
 SIMILAR = 80
 BANDS, ROWS = 10, 4
+#: Share of equal values below which two lines are not compared further: over four standard deviations
+#: below the border.
+POSSIBLE = 0.5
 
-_LINES = "array<struct<line:int,node:bigint,keys:array<bigint>>>"
+_LINES = "array<struct<line:int,node:bigint,values:binary,line_text:string>>"
+#: Pairs compared at a time.
+_PAIRS = 2048
 
 
-def _signed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers, keys and band keys of a text's lines of ``SHORTEST`` or more characters.
+def _signatures(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of some lines of a text, and the 16-bit values of their signatures.
 
     One hash per character run serves all values of a line's signature: its upper bits deal the runs
     into as many bins, and each bin's smallest hash is one value. An empty bin borrows from the next.
     """
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
-    ends = np.append(np.flatnonzero(codes == 10), len(codes))
-    starts = np.append(0, ends[:-1] + 1)
-    long = np.flatnonzero(ends - starts >= SHORTEST)
-    if not len(long):
-        return long, np.empty(0, np.int64), np.empty((0, BANDS), np.int64)
-    counts = ends[long] - starts[long] - SHINGLE + 1
+    counts = ends - starts - SHINGLE + 1
     firsts = np.cumsum(counts) - counts
     order = np.arange(counts.sum()) - np.repeat(firsts, counts)
-    hashed = run_hashes(codes, SHINGLE)[np.repeat(starts[long], counts) + order]
+    hashed = run_hashes(codes, SHINGLE)[np.repeat(starts, counts) + order]
     nodes = mix(np.add.reduceat(hashed * (2 * order + 1).astype(np.uint64), firsts) + counts.astype(np.uint64))
 
     # The upper 32 bits number the bins of all lines, the lower 32 hold the hash within its bin; sorted,
     # a bin's first is its smallest.
     bins, low = BANDS * ROWS, np.uint64(32)
-    line_bins = np.repeat(np.arange(len(long), dtype=np.uint64) * np.uint64(bins), counts) << low
+    line_bins = np.repeat(np.arange(len(starts), dtype=np.uint64) * np.uint64(bins), counts) << low
     dealt = np.sort(line_bins + (hashed >> low) * np.uint64(bins))
-    wanted = np.arange(len(long) * bins, dtype=np.uint64)
+    wanted = np.arange(len(starts) * bins, dtype=np.uint64)
     found = dealt[np.minimum(np.searchsorted(dealt, wanted << low), len(dealt) - 1)]
     empty = (found >> low != wanted).reshape(-1, bins)
     values = (found & np.uint64(2**32 - 1)).reshape(-1, bins)
     while empty.any():
         values = np.where(empty, np.roll(values, -1, 1) + np.uint64(2**32 + 1), values)
         empty = empty & np.roll(empty, -1, 1)
-    keys = np.zeros((len(long), BANDS), dtype=np.uint64)
-    for column in np.moveaxis(values.reshape(-1, BANDS, ROWS), 2, 0):
-        keys = mix(keys * np.uint64(31) + column)
-    keys = keys * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
-    return long, nodes.view(np.int64), keys.view(np.int64)
-
-
-def _signatures(texts: pa.Array) -> pa.Array:
-    found = [_signed(t.as_py() or "") for t in texts]
-    sizes = np.cumsum([0, *[len(lines) for lines, _, _ in found]]).astype(np.int32)
-    lines, nodes, keys = (np.concatenate(part) if part else np.empty(0) for part in zip(*found, strict=True)) if found else ([], [], [])
-    bands = pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * BANDS, pa.array(np.ravel(keys), pa.int64()))
-    rows = pa.StructArray.from_arrays([pa.array(lines, pa.int32()), pa.array(nodes, pa.int64()), bands], names=["line", "node", "keys"])
-    return pa.ListArray.from_arrays(sizes, rows)
+    return nodes.view(np.int64), (mix(values) >> np.uint64(48)).astype(np.uint16)
+
+
+def _signed(texts: pa.Array) -> pa.Array:
+    """The lines with a word of each text: position, key, and for the first of equal long lines of the
+    batch also signature and text."""
+    sizes, lines, nodes, values, kept = [0], [], [], [], []
+    seen: set[int] = set()
+    for text in texts:
+        parts = (text.as_py() or "").split("\n")
+        codes = np.frombuffer("\n".join(parts).encode("utf-32-le", "replace"), dtype=np.uint32)
+        ends = np.cumsum([len(part) + 1 for part in parts]) - 1
+        starts = np.append(0, ends[:-1] + 1)
+        long = np.flatnonzero(ends - starts >= SHORTEST)
+        keys = dict(zip(long.tolist(), zip(*_signatures(codes, starts[long], ends[long]), strict=True), strict=True)) if len(long) else {}
+        for i, part in enumerate(parts):
+            if not part.strip(" \t\n\v\f\r"):
+                continue
+            node, signature = keys.get(i, (None, None))
+            if node is None:
+                node = int(mix(np.array([len(part)], np.uint64) + np.bitwise_xor.reduce(char_shingle_set(part, len(part))))[0].astype(np.int64))
+            new = signature is not None and node not in seen
+            seen.add(node)
+            lines.append(i), nodes.append(node)
+            values.append(signature.tobytes() if new else None), kept.append(part if new else None)
+        sizes.append(len(lines))
+    columns = [pa.array(lines, pa.int32()), pa.array(nodes, pa.int64()), pa.array(values, pa.binary()), pa.array(kept, pa.string())]
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(columns, names=["line", "node", "values", "line_text"]))
+
+
+def _run_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct character runs of all texts, each hash with the text's number in its lower bits, and
+    how many each text has. Texts are at least ``SHINGLE`` long."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), dtype=np.uint32)
+    sizes = np.array([len(text) for text in texts])
+    counts = sizes - SHINGLE + 1
+    numbers = np.repeat(np.arange(len(texts)), counts)
+    places = np.arange(counts.sum()) + numbers * (SHINGLE - 1)
+    runs = np.unique(run_hashes(codes, SHINGLE)[places] & ~np.uint64(_PAIRS - 1) | numbers.astype(np.uint64))
+    return runs, np.bincount((runs & np.uint64(_PAIRS - 1)).astype(np.int64), minlength=len(texts))
 
 
 def _is_link(a: pa.Array, b: pa.Array) -> pa.Array:
-    def similar(x: str, y: str) -> bool:
-        both, union = shared_share(char_shingle_set(x, SHINGLE), char_shingle_set(y, SHINGLE))
-        return 100 * both >= SIMILAR * union
-
-    return pa.array([similar(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.bool_())
-
-
-def joined_roots(texts: list[str], roots: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of roots that similar lines join, no more than it takes to connect them. Every two lines
-    with different roots are compared, by counting the runs that a line shares with all others."""
-    sets = [char_shingle_set(text, SHINGLE) for text in texts]
-    sizes = np.array([len(x) for x in sets])
-    _, runs, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(runs, kind="stable")]
-    begins, starts = np.cumsum(counts) - counts, np.cumsum(sizes) - sizes
-    kinds, group, members = np.unique(roots, return_inverse=True, return_counts=True)
-    found = []
-    for i in np.flatnonzero(group != members.argmax()):
-        own = runs[starts[i] : starts[i] + sizes[i]]
-        n = counts[own]
-        both = np.bincount(holders[np.repeat(begins[own] - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
-        for j in np.flatnonzero((100 * both >= SIMILAR * (sizes + sizes[i] - both)) & (group != group[i])):
-            if group[j] != group[i]:
-                found.append((int(roots[i]), int(roots[j])))
-                group[group == group[j]] = group[i]
-    return found
-
-
-def _joined_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``joined_roots`` of each run of rows with equal ``key`` and ``block``. Runs may span batches."""
-
-    def result(table: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
-        texts, roots = table["line_text"].to_pylist(), table["root"].to_numpy()
-        found = [pair for i, j in zip(cuts[:-1], cuts[1:], strict=True) for pair in joined_roots(texts[i:j], roots[i:j])]
-        a, b = zip(*found, strict=True) if found else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    rest: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        new = (np.diff(table["key"].to_numpy()) != 0) | (np.diff(table["block"].to_numpy()) != 0)
-        cuts = np.append(0, np.flatnonzero(new) + 1)
-        yield result(table.slice(0, cuts[-1]), cuts)
-        rest = table.slice(cuts[-1])
-    if rest is not None and len(rest):
-        yield result(rest, np.array([0, len(rest)]))
+    found = [np.empty(0, bool)]
+    for i in range(0, len(a), _PAIRS):
+        (x, n_x), (y, n_y) = (_run_sets(side.slice(i, _PAIRS).to_pylist()) for side in (a, b))
+        shared = np.intersect1d(x, y, assume_unique=True)
+        both = np.bincount((shared & np.uint64(_PAIRS - 1)).astype(np.int64), minlength=len(n_x))
+        found.append(100 * both >= SIMILAR * (n_x + n_y - both))
+    return pa.array(np.concatenate(found))
+
+
+def _open_rows(signatures: np.ndarray, key: int, roots: np.ndarray) -> np.ndarray:
+    """Positions of the lines that may be similar to one of another root. Lines of the commonest root are
+    not compared with one another."""
+    values = signatures.view(np.uint16)
+    kinds, counts = np.unique(roots, return_counts=True)
+    wanted = np.zeros(len(roots), bool)
+    for i in np.flatnonzero(roots != kinds[counts.argmax()]):
+        near = (roots != roots[i]) & ((values == values[i]).mean(1) >= POSSIBLE)
+        wanted |= near
+        wanted[i] |= near.any()
+    return np.flatnonzero(wanted)
 
 
 def _split_by(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -141,81 +139,76 @@ def _split_by(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, Dat
     return rows.filter(among), rows.filter(~among)
 
 
+def _line_groups(signed: DataFrame, folder: str) -> DataFrame:
+    """``node, root`` of the long lines that may have near copies; those of one root belong together."""
+    spark = signed.sparkSession
+    long = signed.filter("values is not null").select("node", "values", "line_text")
+    # A band's key is made of its values alone, so that the bands need not be stored.
+    band = lambda i: F.xxhash64(F.substring("values", 2 * ROWS * i + 1, 2 * ROWS), F.lit(i))
+    bucket = Window.partitionBy("key")
+    bands = long.select("node", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("key"))
+    met = bands.select("key", "node", F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last"))
+    met.filter("first != last").groupBy("key", "node").agg(F.min("first").alias("first")).write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+
+    partners = met.groupBy("node").agg(F.min("first").alias("other"))
+    once = long.join(partners, "node").dropDuplicates(["node"])
+    once.write.option("compression", "zstd").parquet(f"{folder}/involved")
+    involved = spark.read.parquet(f"{folder}/involved")
+    pairs = involved.filter("node != other").select("node", "other", F.col("line_text").alias("x"))
+    links = pairs.join(involved.select(F.col("node").alias("other"), F.col("line_text").alias("y")), "other").filter(F.arrow_udf(_is_link, "boolean")("x", "y"))
+    roots = connected_components(links, "node", "other")
+    involved.select("node", "values").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+
+    dealt = _dealt_by_root(met.select("key", "node").join(groups.select("node", "root"), "node")).join(groups.select("node", "values"), "node")
+    open_members(dealt, _open_rows).write.parquet(f"{folder}/open")
+    rest = spark.read.parquet(f"{folder}/open").join(involved.select("node", F.col("line_text").alias("content")), "node")
+    late = root_links(rest, SIMILAR, lambda text: char_shingle_set(text.as_py(), SHINGLE))
+    wider = connected_components(late).select(F.col("node").alias("root"), F.col("root").alias("wider"))
+    return groups.select("node", "root").join(wider, "root", "left").select("node", F.coalesce("wider", "root").alias("root"))
+
+
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The lines to drop: ``key`` and ``lines``, the positions (from 0) of the document's lines that
-    are near copies of an earlier line of the corpus. Documents that lose nothing have no row."""
+    """The lines to drop: ``key``, ``text_hash`` (``xxhash64`` of the text, which tells rows of one key
+    apart) and ``lines``, the positions (from 0) of the lines that are near copies of an earlier line of
+    the corpus. Documents that lose nothing have no row."""
     spark = documents.sparkSession
     folder = run_dir(spark, "lines")
     source = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
-    signed = source.select("id", F.inline(F.arrow_udf(_signatures, _LINES)("text")))
-    signed.write.parquet(f"{folder}/lines")
+    signed = source.select("id", F.xxhash64("text").alias("text_hash"), F.inline(F.arrow_udf(_signed, _LINES)("text")))
+    signed.write.option("compression", "zstd").parquet(f"{folder}/lines")
     signed = spark.read.parquet(f"{folder}/lines")
 
-    # Equal lines are merged before they meet others, so a line that many documents share counts once.
-    bands = signed.select("node", "keys").distinct().select(F.explode("keys").alias("key"), "node")
-    shared = bands.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first != last")
-    bands.join(shared, "key").write.parquet(f"{folder}/met")
-    met = spark.read.parquet(f"{folder}/met")
-    pairs = met.select("node", F.explode(F.array("first", "last")).alias("other")).filter("node != other").distinct()
-
-    involved = met.select("node").distinct()
-    places = signed.select("id", "line", "node").join(involved, "node").groupBy("node").agg(F.min(F.struct("id", "line")).alias("at"))
-    places.select("node", "at.*").write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
-    holders, _ = _split_by(source, places, "id")
-    texts = holders.join(places.groupBy("id").agg(F.collect_list(F.struct("line", "node")).alias("wanted")), "id")
-    texts = texts.withColumn("parts", F.split("text", "\n"))
-    texts = texts.select(F.inline(F.transform("wanted", lambda w: F.struct(w["node"].alias("node"), F.get("parts", w["line"]).alias("line_text")))))
-    texts.filter("line_text is not null").dropDuplicates(["node"]).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    links = (
-        pairs.join(texts.withColumnRenamed("line_text", "x"), "node")
-        .join(texts.withColumnsRenamed({"node": "other", "line_text": "y"}), "other")
-        .filter(F.arrow_udf(_is_link, "boolean")("x", "y"))
-    )
-    groups = involved.join(connected_components(links, "node", "other"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups.write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
-
-    dealt = _dealt_by_root(met.select("key", "node").join(groups, "node")).join(texts, "node").select("key", "block", "root", "line_text")
-    late = dealt.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(_joined_in_blocks, "a long, b long")
-    wider = connected_components(late).select(F.col("node").alias("root"), F.col("root").alias("wider"))
-    roots = groups.join(wider, "root", "left").select("node", F.coalesce("wider", "root").alias("root"))
-
-    lines = signed.select("id", "line", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    first = lines.groupBy("root").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    again = lines.join(first, "root").filter("first.id != id or first.line != line")
-    return again.groupBy("id").agg(F.collect_set("line").alias("lines")).withColumnRenamed("id", key)
+    # Each distinct line counts once from here on, however many documents share it.
+    place = F.struct("id", "text_hash", "line")
+    distinct = signed.groupBy("node").agg(F.min(place).alias("at"), F.max(place).alias("last"))
+    distinct = distinct.join(_line_groups(signed, folder), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    distinct.write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    first = distinct.groupBy("root").agg(F.min("at").alias("first"), F.max("last").alias("last")).filter("first != last")
+    again = signed.select("node", place.alias("at")).join(distinct.join(first, "root").select("node", "first"), "node").filter("at != first")
+    return again.groupBy(F.col("at.id").alias(key), F.col("at.text_hash").alias("text_hash")).agg(F.collect_set("at.line").alias("lines"))
 
 
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """All rows with their near-copied lines taken out of the text, and ``n_dropped_lines``.
+    """All rows with their copied and near-copied lines taken out of the text, and ``n_dropped_lines``.
 
-    One line of each component stays, the first by key and position. Lines shorter than ``SHORTEST``
-    characters always stay, as do null and empty texts and rows without a key. Rows with the same key
-    count as one document. Other columns stay as they are; keys must be integers.
+    One line of each component stays, the first by key and position. Lines without a word always stay,
+    as do null and empty texts and rows without a key. Rows with the same key are documents of their own,
+    unless their texts are equal too: such repeated rows lose the same lines. Other columns stay as they
+    are, whatever their names; keys must be integers.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "dropped-lines")
-    repeated_lines(documents, key, text).withColumnsRenamed({key: "_key", "lines": "_lines"}).write.parquet(folder)
+    repeated_lines(documents, key, text).select(F.col(key).alias("id"), "text_hash", "lines").write.parquet(folder)
     dropped = spark.read.parquet(folder)
-    changed, same = _split_by(documents.drop("n_dropped_lines"), dropped.withColumnRenamed("_key", key), key)
-    joined = changed.join(dropped, F.col(key) == F.col("_key"), "left").drop("_key")
-    gone = F.coalesce("_lines", F.array().cast("array<int>"))
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(gone, i))
-    joined = joined.withColumns({text: F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(F.col(text)), "n_dropped_lines": F.size(gone)})
-    columns = [*documents.drop("n_dropped_lines").columns, "n_dropped_lines"]
-    return joined.select(columns).unionByName(same.withColumn("n_dropped_lines", F.lit(0)).select(columns))
-
-
-def copied_rests(documents: DataFrame, changed: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keys of the documents that are copies although short lines of them stay: those that lost lines
-    in ``changed`` (see ``drop_repeated_lines``) and whose remaining lines are all shorter than
-    ``SHORTEST`` and stand in documents with smaller keys too. Blank lines do not count."""
-    short = lambda line: (F.length(line) < SHORTEST) & line.rlike(r"[^\x20\x09-\x0D]")
-    parts = F.split(text, "\n")
-    rests = changed.filter((F.col("n_dropped_lines") > 0) & ~F.exists(parts, lambda line: F.length(line) >= SHORTEST))
-    rests = rests.select(F.col(key).alias("id"), F.explode(F.array_distinct(F.filter(parts, short))).alias("rest"))
-    places = documents.filter(F.col(key).isNotNull()).select(F.col(key).alias("at"), F.explode(F.filter(parts, short)).alias("rest"))
-    first = places.groupBy("rest").agg(F.min("at").alias("first"))
-    return rests.join(first, "rest").groupBy("id").agg(F.bool_and(F.col("first") < F.col("id")).alias("copied")).filter("copied").select(F.col("id").alias(key))
+    columns = documents.drop("n_dropped_lines").columns
+    row = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    changed, same = _split_by(row, dropped, "id")
+    joined = changed.withColumn("text_hash", F.xxhash64("text")).join(dropped, ["id", "text_hash"], "left")
+    gone = F.coalesce("lines", F.array().cast("array<int>"))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i)), "\n")
+    joined = joined.select("row", F.when(F.size(gone) > 0, kept).otherwise(F.col("text")).alias("text"), F.size(gone).alias("n"))
+    out = joined.union(same.select("row", "text", F.lit(0).alias("n")))
+    return out.select(*[(F.col("text") if c == text else F.col(f"row.`{c}`")).alias(c) for c in columns], F.col("n").alias("n_dropped_lines"))

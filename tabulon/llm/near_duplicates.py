@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.llm.blocks import open_members, root_links
 from tabulon.llm.components import connected_components
 from tabulon.llm.hashing import mix, shared_share, shingle_set
 from tabulon.session import run_dir
@@ -43,9 +44,15 @@ _FACTORS = np.random.default_rng(75).integers(0, 2**62, PERMUTATIONS, dtype=np.u
 _TURN = np.arange(PERMUTATIONS)
 #: Columns of the values, band by band: two smallest and two largest, all of different permutations.
 _ORDER = np.stack([_TURN[::2], _TURN[1::2], PERMUTATIONS + np.roll(_TURN, -2)[::2], PERMUTATIONS + np.roll(_TURN, -2)[1::2]], 1)
+_PACKED = "struct<node:bigint,shingles:binary>"
 _SKETCH = "struct<n:int,node:bigint,keys:array<bigint>,values:binary>"
 
 
+def own_key(shingles: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int(mix(np.array([np.bitwise_xor.reduce(mix(shingles)) + np.uint64(len(shingles))]))[0].astype(np.int64))
+
+
 def sketch(shingles: np.ndarray) -> tuple[int, np.ndarray, bytes]:
     """A set's own key, its key in each band, and for comparisons one byte of each value followed by
     four bytes of each band's key."""
@@ -59,9 +66,8 @@ def sketch(shingles: np.ndarray) -> tuple[int, np.ndarray, bytes]:
     for column in values.T:
         keys = mix(keys * np.uint64(31) + column)
     keys = keys & ~np.uint64(BANDS - 1) | np.arange(BANDS, dtype=np.uint64)
-    own = mix(np.array([np.bitwise_xor.reduce(mix(shingles)) + np.uint64(len(shingles))]))[0]
     short = (values & np.uint64(255)).astype(np.uint8).tobytes() + (keys >> np.uint64(32)).astype(np.uint32).tobytes()
-    return int(own.astype(np.int64)), keys.view(np.int64), short
+    return own_key(shingles), keys.view(np.int64), short
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
@@ -121,8 +127,7 @@ def open_pairs(short: np.ndarray, band: int, roots: np.ndarray) -> tuple[np.ndar
 
 
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each run of rows with equal ``key`` and ``block``, by ``open_pairs`` if the rows have a
-    ``root``, else by ``likely_pairs``. Runs may span batches."""
+    """``likely_pairs`` of each run of rows with equal ``key`` and ``block``. Runs may span batches."""
     rest: pa.Table | None = None
 
     def pairs(table: pa.Table, whole: bool) -> tuple[pa.RecordBatch, pa.Table]:
@@ -135,10 +140,7 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             if end - start > 1:
                 band = int(keys[start]) & (BANDS - 1)
-                if "root" in table.column_names:
-                    a, b = open_pairs(values[start:end], band, table["root"].to_numpy()[start:end])
-                else:
-                    a, b = likely_pairs(values[start:end], band)
+                a, b = likely_pairs(values[start:end], band)
                 out.append(np.stack([nodes[start + a], nodes[start + b]]))
         a, b = np.concatenate([np.empty((2, 0), np.int64), *out], 1)
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"]), table.slice(cuts[-1])
@@ -158,7 +160,16 @@ def _is_link(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _packed_set(texts: pa.Array) -> pa.Array:
-    return pa.array([shingle_set(t.as_py()).tobytes() for t in texts], pa.binary())
+    sets = [shingle_set(t.as_py()) for t in texts]
+    return pa.StructArray.from_arrays([pa.array([own_key(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], names=["node", "shingles"])
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), dtype=np.uint64)
+
+
+def _open_rows(short: np.ndarray, key: int, roots: np.ndarray) -> np.ndarray:
+    return np.unique(np.concatenate(open_pairs(short, key & (BANDS - 1), roots)))
 
 
 def _dealt_by_root(members: DataFrame) -> DataFrame:
@@ -187,7 +198,8 @@ def _dealt_by_root(members: DataFrame) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's key with ``n_shingles`` (size of its set), ``component_id`` (smallest key among the
-    documents it is linked with, directly or through others) and ``kept`` (whether that is its own).
+    documents it is linked with, directly or through others), ``kept`` (whether that is its own) and
+    ``text_hash`` (``xxhash64`` of the text, which tells rows of one key apart).
 
     Words are separated by ASCII white space, A-Z lower-cased. A text of fewer than five words is one
     shingle; null and empty texts have none and are linked with nothing, as is a row without a key.
@@ -197,7 +209,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     spark = documents.sparkSession
     folder = run_dir(spark, "near-duplicates")
     source = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = source.select("id", F.arrow_udf(_sketches, _SKETCH)("text").alias("s")).select("id", "s.*")
+    sketches = source.select("id", F.xxhash64("text").alias("text_hash"), F.arrow_udf(_sketches, _SKETCH)("text").alias("s")).select("id", "text_hash", "s.*")
     sketches.write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
@@ -214,17 +226,20 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     def search(dealt: DataFrame, name: str) -> DataFrame:
         """Pairs found among the dealt members, as written."""
         dealt = dealt.join(values, "node").repartition("key", "block").sortWithinPartitions("key", "block")
-        columns = [c for c in ("key", "block", "node", "values", "root") if c in dealt.columns]
-        dealt.select(columns).mapInArrow(_bucket_pairs, "a long, b long").distinct().write.parquet(f"{folder}/{name}")
+        dealt.select("key", "block", "node", "values").mapInArrow(_bucket_pairs, "a long, b long").distinct().write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def packed(involved: DataFrame, name: str) -> DataFrame:
+        """The full sets of some nodes, as written."""
+        wanted = nodes.join(involved, "node").select("node", F.col("least").alias("id"))
+        # A key may stand for several texts, of which the node has one.
+        sets = source.join(wanted, "id").select("node", F.arrow_udf(_packed_set, _PACKED)("text").alias("s"))
+        sets.filter("node = s.node").select("node", "s.shingles").dropDuplicates(["node"]).write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose full sets are similar enough."""
-        involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = nodes.join(involved, "node").select("node", F.col("least").alias("id"))
-        sets = source.join(wanted, "id").select("node", F.arrow_udf(_packed_set, "binary")("text").alias("shingles"))
-        sets.write.parquet(f"{folder}/{name}")
-        sets = spark.read.parquet(f"{folder}/{name}")
+        sets = packed(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), name)
         return (
             pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
             .join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
@@ -237,19 +252,20 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     groups.write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
 
-    rest = search(_dealt_by_root(met.select("key", "node").join(groups.select("node", "root"), "node")), "rest")
-    rest = rest.join(pairs, ["a", "b"], "left_anti")
-    if not rest.isEmpty():
-        root = groups.select("node", "root")
-        late = linked(rest, "rest-sets").join(root.withColumnsRenamed({"node": "a", "root": "x"}), "a").join(root.withColumnsRenamed({"node": "b", "root": "y"}), "b")
-        joined = connected_components(late, "x", "y").select(F.col("node").alias("root"), F.col("root").alias("wider"))
-        groups = groups.join(joined, "root", "left").withColumn("root", F.coalesce("wider", "root")).drop("wider")
+    root = groups.select("node", "root")
+    dealt = _dealt_by_root(met.select("key", "node").join(root, "node")).join(values, "node")
+    open_members(dealt, _open_rows).write.parquet(f"{folder}/open")
+    rest = spark.read.parquet(f"{folder}/open")
+    late = root_links(rest.join(packed(rest.select("node").distinct(), "rest-sets").withColumnRenamed("shingles", "content"), "node"), SIMILAR, _unpacked)
+    joined = connected_components(late).select(F.col("node").alias("root"), F.col("root").alias("wider"))
+    groups = groups.join(joined, "root", "left").withColumn("root", F.coalesce("wider", "root")).drop("wider")
     least = groups.groupBy("root").agg(F.min("least").alias("component"))
     found = groups.join(least, "root").select("node", "component")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return sketches.select("id", "n", "node").join(found, "node", "left").select(
+    return sketches.select("id", "text_hash", "n", "node").join(found, "node", "left").select(
         F.col("id").alias(key),
         F.col("n").cast("long").alias("n_shingles"),
         component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
+        "text_hash",
     )

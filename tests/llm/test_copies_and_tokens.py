@@ -7,12 +7,13 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabulon.llm import bpe
 from tabulon.llm import near_duplicates as nd
 from tabulon.llm.components import connected_components
-from tabulon.llm.lines import SHINGLE, drop_repeated_lines
+from tabulon.llm.lines import SHINGLE, SHORTEST, drop_repeated_lines
 from tabulon.llm.near_duplicates import near_duplicates
 from tabulon.llm.pages import extract_main_text, shared_lines
 from tabulon.llm.token_counts import count_document_tokens
@@ -82,7 +83,7 @@ def test_first_of_similar_lines_stays(spark):
     found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, line string")).collect()}
     assert found[1].text == rows[1][1]
     assert found[2].text == f"short\n{other}"
-    assert found[3].text == "short" and found[3].n_dropped_lines == 2
+    assert found[3].text == "" and found[3].n_dropped_lines == 3
     assert found[4].text is None and found[5].text == "" and found[None].text == line
     assert {r.line for r in found.values()} == {"x"}
 
@@ -105,6 +106,53 @@ def test_near_copies_among_lines_of_one_template(spark):
     assert {r.doc_id for r in found if r.doc_id % 1000 in alone} == set(alone)
 
 
+def test_lines_match_brute_force(spark):
+    """Near copies of long lines, equal short ones, blank ones, repeated rows and rows that share a key."""
+    pick, kinds = random.Random(11), [sentence(100 + i, 18) for i in range(25)] + ["short", "other", "", " \t"]
+
+    def line():
+        text = pick.choice(kinds)
+        at = pick.randrange(len(text) or 1)
+        return text[:at] + pick.choice("XYZ") + text[at + 1 :] if len(text) > SHORTEST and pick.random() < 0.5 else text
+
+    rows = [(pick.randrange(60), "\n".join(line() for _ in range(pick.randrange(1, 7)))) for _ in range(90)]
+    rows += [rows[0], rows[0]]
+    places = sorted({(key, text) for key, text in rows}, key=lambda r: (r[0], r[1]))
+    every = sorted({part for _, text in rows for part in text.split("\n") if part.strip()})
+    runs = [{x[k : k + SHINGLE] for k in range(len(x) - SHINGLE + 1)} if len(x) >= SHORTEST else {x} for x in every]
+    group = list(range(len(every)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    of = dict(zip(every, group, strict=True))
+    holders = {}
+    for key, text in places:
+        for part in text.split("\n"):
+            if part.strip():
+                holders.setdefault(of[part], {}).setdefault(key, set()).add(text)
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").withColumn("_lines", F.col("doc_id"))).collect()
+    assert len(found) == len(rows) and all(r["_lines"] == r.doc_id for r in found)
+    left = {}
+    for r in found:
+        for part in r.text.split("\n"):
+            if part.strip():
+                left.setdefault(of[part], []).append(r.doc_id)
+    assert left.keys() == set(group)
+    repeated = rows[0][0]
+    for kind, keys in left.items():
+        assert set(keys) == {min(holders[kind])} and (len(keys) == 1 or set(keys) == {repeated})
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    rows = [(1, sentence(21, 30), 1), (5, sentence(21, 30), 1), (5, sentence(22, 30), 1), (7, sentence(23, 40), 1), (7, sentence(23, 40) + " end", 1)]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    kept = sorted(r.text for r in corpus_pipeline.line_deduplication(spark, docs, "").collect())
+    assert len(kept) == 3 and {sentence(21, 30), sentence(22, 30)} < set(kept)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.near_duplicate_removal(spark, docs, "").collect()]
+    assert len(kept) == 3 and (1, rows[0][1]) in kept and (5, rows[2][1]) in kept
+
+
 DOCUMENT = "doc_id long, text string, n_chars long"
 
 
@@ -113,7 +161,7 @@ def test_copies_leave_no_short_lines(spark):
     rows = [(1, f"Title\n{body}\nEnd"), (2, f"Title\n{body}\nEnd"), (3, f"Own title\n{body}"), (4, "Title")]
     docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], DOCUMENT)
     found = {r.doc_id: r.text for r in corpus_pipeline.line_deduplication(spark, docs, "").collect()}
-    assert found == {1: rows[0][1], 3: "Own title", 4: "Title"}
+    assert found == {1: rows[0][1], 3: "Own title"}
 
 
 def test_repeated_rows_stay_once(spark):
