@@ -14,23 +14,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tabulon.llm.hashing import shared_share
+
 _MEMBER = "key long, block int, node long, root long"
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each ``key`` and ``block``, which follow one another but may span batches."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
+    """The rows, with the bounds of each run of one ``key`` and ``block``. A run that spans batches comes
+    with the last of them."""
     rest: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table])
         cuts = np.flatnonzero((np.diff(table["key"].to_numpy()) != 0) | (np.diff(table["block"].to_numpy()) != 0)) + 1
-        begin = 0
-        for end in cuts.tolist():
-            yield table.slice(begin, end - begin)
-            begin = end
-        rest = table.slice(begin)
+        cuts = [0, *cuts.tolist()]
+        yield table, [*zip(cuts[:-1], cuts[1:], strict=True)]
+        rest = table.slice(cuts[-1])
     if rest is not None and len(rest):
-        yield rest
+        yield rest, [(0, len(rest))]
 
 
 def _sorted(members: DataFrame) -> DataFrame:
@@ -42,15 +43,12 @@ def open_members(dealt: DataFrame, partners: Callable[[np.ndarray, int, np.ndarr
     ``partners(signatures, key, roots)`` gives their positions within a block."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = []
-        for run in _runs(batches):
-            roots = run["root"].to_numpy()
-            if len(run) > 1 and (roots != roots[0]).any():
-                signatures = np.frombuffer(b"".join(run["values"].to_pylist()), dtype=np.uint8).reshape(len(run), -1)
-                found = partners(signatures, int(run["key"][0].as_py()), roots)
-                if len(found):
-                    out.append(run.select(["key", "block", "node", "root"]).take(pa.array(found)))
-        yield from pa.concat_tables(out).to_batches() if out else ()
+        for table, runs in _runs(batches):
+            keys, roots = table["key"].to_numpy(), table["root"].to_numpy()
+            signatures = np.frombuffer(b"".join(table["values"].to_pylist()), dtype=np.uint8).reshape(len(table), -1)
+            found = [i + partners(signatures[i:j], int(keys[i]), roots[i:j]) for i, j in runs if j - i > 1]
+            if found:
+                yield from table.select(["key", "block", "node", "root"]).take(pa.array(np.concatenate(found))).to_batches()
 
     return _sorted(dealt).select("key", "block", "node", "root", "values").mapInArrow(find, _MEMBER)
 
@@ -58,6 +56,9 @@ def open_members(dealt: DataFrame, partners: Callable[[np.ndarray, int, np.ndarr
 def joined_roots(sets: list[np.ndarray], roots: np.ndarray, similar: int) -> list[tuple[int, int]]:
     """Pairs of roots that similar sets join, no more than it takes to connect them. Every two sets with
     different roots are compared, by counting the elements that a set shares with all others."""
+    if len(sets) == 2:
+        both, union = shared_share(*sets)
+        return [(int(roots[0]), int(roots[1]))] if roots[0] != roots[1] and 100 * both >= similar * union else []
     sizes = np.array([len(x) for x in sets])
     _, elements, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(elements, kind="stable")]
@@ -80,8 +81,9 @@ def root_links(members: DataFrame, similar: int, as_set: Callable[[pa.Scalar], n
     distinct elements, are at least ``similar`` percent alike."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches):
-            links = joined_roots([as_set(x) for x in run["content"]], run["root"].to_numpy(), similar)
+        for table, runs in _runs(batches):
+            roots, contents = table["root"].to_numpy(), table["content"]
+            links = [link for i, j in runs if j - i > 1 for link in joined_roots([as_set(x) for x in contents.slice(i, j - i)], roots[i:j], similar)]
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links, strict=True)], ["a", "b"])
 

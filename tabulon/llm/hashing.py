@@ -21,6 +21,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values in order, each once. Sorting is several times faster here than ``np.unique``, which
+    hashes whole numbers and is slow where these share their lower bits."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     steps = np.full(n, base, dtype=np.uint64)
     if n:
@@ -56,7 +63,7 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     out = np.full(len(words) - span + 1, span, dtype=np.uint64)
     for i in range(span):
         out = mix(out + words[i : len(words) - span + 1 + i]) * _BASE
-    return np.unique(out)
+    return distinct(out)
 
 
 def char_shingle_set(text: str, width: int) -> np.ndarray:
@@ -64,7 +71,7 @@ def char_shingle_set(text: str, width: int) -> np.ndarray:
     it is shorter)."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
     span = min(width, len(codes))
-    return np.unique(run_hashes(codes, span)) if span else codes.astype(np.uint64)
+    return distinct(run_hashes(codes, span)) if span else codes.astype(np.uint64)
 
 
 def run_hashes(codes: np.ndarray, width: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm.blocks import open_members, root_links
 from tabulon.llm.components import connected_components
-from tabulon.llm.hashing import char_shingle_set, mix, run_hashes
+from tabulon.llm.hashing import char_shingle_set, distinct, mix, run_hashes
 from tabulon.llm.near_duplicates import _dealt_by_root
 from tabulon.session import run_dir
 
@@ -99,7 +99,7 @@ def _run_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     counts = sizes - SHINGLE + 1
     numbers = np.repeat(np.arange(len(texts)), counts)
     places = np.arange(counts.sum()) + numbers * (SHINGLE - 1)
-    runs = np.unique(run_hashes(codes, SHINGLE)[places] & ~np.uint64(_PAIRS - 1) | numbers.astype(np.uint64))
+    runs = distinct(run_hashes(codes, SHINGLE)[places] & ~np.uint64(_PAIRS - 1) | numbers.astype(np.uint64))
     return runs, np.bincount((runs & np.uint64(_PAIRS - 1)).astype(np.int64), minlength=len(texts))
 
 
@@ -107,7 +107,8 @@ def _is_link(a: pa.Array, b: pa.Array) -> pa.Array:
     found = [np.empty(0, bool)]
     for i in range(0, len(a), _PAIRS):
         (x, n_x), (y, n_y) = (_run_sets(side.slice(i, _PAIRS).to_pylist()) for side in (a, b))
-        shared = np.intersect1d(x, y, assume_unique=True)
+        merged = np.sort(np.concatenate([x, y]))
+        shared = merged[1:][merged[1:] == merged[:-1]]
         both = np.bincount((shared & np.uint64(_PAIRS - 1)).astype(np.int64), minlength=len(n_x))
         found.append(100 * both >= SIMILAR * (n_x + n_y - both))
     return pa.array(np.concatenate(found))
