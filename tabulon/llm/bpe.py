@@ -4,13 +4,15 @@ Byte-pair encoding merges the lowest-ranked neighbours first. Its result is the
 bytes into tokens in which every two neighbours are *compatible*: encoding their joined bytes gives
 the two tokens again. So no merges are simulated. An Aho-Corasick automaton finds all vocabulary
 entries in the bytes (mapped to Latin-1 characters, one each); from the left the longest entry
-compatible with the one before is taken, and where none fits the last choice is shortened.
+compatible with the one before is taken, and where none fits the last choice is shortened. A table
+remembers which entry that is for each token before and longest match.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -23,10 +25,16 @@ from pyspark.sql import functions as F
 
 #: Cuts a text into the pieces that are encoded separately (the pattern published with the vocabulary).
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts of ASCII characters alone, for which the faster standard module will do.
+ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded pieces, and pairs of tokens, that a worker remembers before it starts afresh.
 PIECES, PAIRS = 400_000, 1_000_000
 INFINITY = float("inf")
+#: Stands for the token before the first one.
+START = -1
+#: What a search for an entry gives where there is none.
+MISSING = (None, None)
 
 
 class ByteBpe:
@@ -38,11 +46,13 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._entries = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self._entries.add_word(token, (len(token), rank))
+            self._entries.add_word(token, rank)
         self._entries.make_automaton()
-        self._pieces = regex.compile(SPLIT)
+        self._sizes = {rank: len(token) for token, rank in self.ranks.items()}
+        self._shorter = {rank: self._next_shorter(token) for token, rank in self.ranks.items()}
+        self._pieces, self._ascii_pieces = regex.compile(SPLIT), re.compile(ASCII_SPLIT)
         self._known: dict[str, tuple[int, ...]] = {}
-        self._fits: dict[int, bool] = {}
+        self._best: dict[int, int | None] = {}
         self._edges: dict[tuple[int, bool], list[tuple[str, float]]] = {}
 
     def encode(self, text: str) -> list[int]:
@@ -50,7 +60,7 @@ class ByteBpe:
         known = self._known
         if len(known) > PIECES:
             known.clear()
-        pieces = self._pieces.findall(text)
+        pieces = (self._ascii_pieces if text.isascii() else self._pieces).findall(text)
         ids = [*map(known.get, pieces)]
         at = -1
         for _ in range(ids.count(None)):
@@ -63,52 +73,49 @@ class ByteBpe:
 
     def encode_piece(self, raw: str) -> list[int]:
         """Token ids of one piece, given as one Latin-1 character for each byte."""
-        if raw in self.ranks:
-            return [self.ranks[raw]]
-        starting: list[list[tuple[int, int]]] = [[] for _ in raw]
-        for last, entry in self._entries.iter(raw):
-            starting[last + 1 - entry[0]].append(entry)  # shortest first
+        longest, best, sizes, shorter = self._entries.iter_long, self._best, self._sizes, self._shorter
+        chosen: list[int] = []
         # A place from which the rest cannot be encoded is never tried again, so that each place is
         # left at most once and the whole takes linear time.
         closed: set[int] = set()
-        chosen: list[tuple[int, int]] = []
-        fits, before, at, end = self._fits, -1, 0, len(raw)
-        options = starting[0]
-        tried = len(options)
-        while at < end:
-            while tried:
-                tried -= 1
-                size, token = entry = options[tried]
-                if at + size in closed:
-                    continue
+        before, at, end = START, 0, len(raw)
+        token = next(longest(raw), MISSING)[1]
+        while True:
+            if token is not None:
                 pair = before << 32 | token
-                fit = fits.get(pair) if before >= 0 else True
-                if fit is None:
-                    fit = self._learn(pair, before, token)
-                if fit:
-                    chosen.append(entry)
-                    at += size
-                    before = token
-                    if at < end:
-                        options = starting[at]
-                        tried = len(options)
-                    break
-            else:
-                closed.add(at)
+                token = best[pair] if pair in best else self._learn(pair, before, token)
+            if token is None:
                 if not chosen:
                     raise ValueError("the vocabulary lacks single bytes of this text")
-                entry = chosen.pop()
-                at -= entry[0]
-                before = chosen[-1][1] if chosen else -1
-                options = starting[at]
-                tried = options.index(entry)
-        return [token for _, token in chosen]
-
-    def _learn(self, pair: int, left: int, right: int) -> bool:
-        if len(self._fits) > PAIRS:
-            self._fits.clear()
-        found = self._fits[pair] = self.fits(left, right)
-        return found
+                closed.add(at)
+                token = chosen.pop()
+                at -= sizes[token]
+                before = chosen[-1] if chosen else START
+                token = shorter[token]
+                continue
+            to = at + sizes[token]
+            if to in closed:
+                token = shorter[token]
+                continue
+            chosen.append(token)
+            if to == end:
+                return chosen
+            at, before = to, token
+            token = next(longest(raw, at), MISSING)[1]
+
+    def _learn(self, pair: int, left: int, right: int) -> int | None:
+        """The longest entry that may follow ``left``, of ``right`` and the entries it starts with."""
+        if len(self._best) > PAIRS:
+            self._best.clear()
+        token: int | None = right
+        while token is not None and left != START and not self.fits(left, token):
+            token = self._shorter[token]
+        self._best[pair] = token
+        return token
+
+    def _next_shorter(self, token: str) -> int | None:
+        """The longest other entry that a token starts with."""
+        return next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
 
     def fits(self, left: int, right: int) -> bool:
         """Whether encoding the joined bytes of two tokens gives these two tokens."""
