@@ -152,12 +152,13 @@ def _line_groups(signed: DataFrame, folder: str) -> DataFrame:
     met.filter("first != last").groupBy("key", "node").agg(F.min("first").alias("first")).write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
 
-    partners = met.groupBy("node").agg(F.min("first").alias("other"))
+    # Only a line that is the first of a bucket can be another's partner.
+    partners = met.groupBy("node").agg(F.min("first").alias("other"), F.bool_or(F.col("first") == F.col("node")).alias("leads"))
     once = long.join(partners, "node").dropDuplicates(["node"])
     once.write.option("compression", "zstd").parquet(f"{folder}/involved")
     involved = spark.read.parquet(f"{folder}/involved")
     pairs = involved.filter("node != other").select("node", "other", F.col("line_text").alias("x"))
-    links = pairs.join(involved.select(F.col("node").alias("other"), F.col("line_text").alias("y")), "other").filter(F.arrow_udf(_is_link, "boolean")("x", "y"))
+    links = pairs.join(involved.filter("leads").select(F.col("node").alias("other"), F.col("line_text").alias("y")), "other").filter(F.arrow_udf(_is_link, "boolean")("x", "y"))
     roots = connected_components(links, "node", "other")
     involved.select("node", "values").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
