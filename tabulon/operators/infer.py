@@ -34,23 +34,40 @@ LAYOUT_INSTRUCTIONS = (
     "\"discipline\": discipline or null}}."
 )
 
+PROJECT_INSTRUCTIONS = (
+    "You read the first rows of the first sheet of a construction project's workbook. Reply with one JSON "
+    "object: {\"project_name\": text, \"project_description\": one or two sentences on what is built, "
+    "\"total_cost\": number or null, \"project_category\": kind of construction or null}."
+)
+
 
-def layout_messages(sheet_name: Column, preview: Column) -> Column:
-    """Chat messages asking for one sheet's layout."""
-    user = F.concat(F.lit("Sheet: "), sheet_name, F.lit("\nRows:\n"), preview)
-    return F.array(F.struct(F.lit("system").alias("role"), F.lit(LAYOUT_INSTRUCTIONS).alias("content")),
+def _chat(instructions: str, user: Column) -> Column:
+    return F.array(F.struct(F.lit("system").alias("role"), F.lit(instructions).alias("content")),
                    F.struct(F.lit("user").alias("role"), user.alias("content")))
 
 
+def project_messages(file_name: Column, sheet_name: Column, preview: Column) -> Column:
+    """Chat messages asking what a project is, from the first sheet of its workbook."""
+    return _chat(PROJECT_INSTRUCTIONS, F.concat(F.lit("File: "), file_name, F.lit("\nSheet: "), F.coalesce(sheet_name, F.lit("")), F.lit("\nRows:\n"), preview))
+
+
+def layout_messages(sheet_name: Column, preview: Column, sheet_index: Column | None = None) -> Column:
+    """Chat messages asking for one sheet's layout, with the sheet's place in its workbook if given."""
+    place = F.lit("") if sheet_index is None else F.concat(F.lit(" (index "), sheet_index.cast("string"), F.lit(")"))
+    user = F.concat(F.lit("Sheet: "), F.coalesce(sheet_name, F.lit("")), place, F.lit("\nRows:\n"), preview)
+    return _chat(LAYOUT_INSTRUCTIONS, user)
+
+
 def _caller(client_factory: Callable[[], object], model: str, temperature: float):
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
         for batch in batches:
             out = []
-            for h, messages in zip(batch.column("request_hash").to_pylist(), batch.column("messages").to_pylist()):
+            for h, messages, metadata in zip(*[batch.column(c).to_pylist() for c in ("request_hash", "messages", "metadata")]):
                 row = {"request_hash": h, "model": model, "created": int(time.time())}
                 try:
-                    reply = client.chat(messages, model=model, temperature=temperature)
+                    more = {} if metadata is None else {"metadata": metadata}
+                    reply = client.chat(messages, model=model, temperature=temperature, **more)
                     row.update({k: reply.get(k) for k in ("content", "finish_reason", "prompt_tokens",
                                                           "completion_tokens", "total_tokens", "model")})
                     row["created"] = int(reply.get("created") or row["created"])
@@ -62,15 +79,20 @@ def _caller(client_factory: Callable[[], object], model: str, temperature: float
 
 
 def model_infer(requests: DataFrame, key: list[str], messages: Column, client_factory: Callable[[], object],
-                model: str, temperature: float = 0.1, n_tasks: int = 16) -> DataFrame:
+                model: str, temperature: float = 0.1, n_tasks: int = 16, metadata: Column | None = None) -> DataFrame:
     """Replies of the model to each row's messages: key columns plus REPLY_SCHEMA (no hash).
 
     ``client_factory()`` runs on executors and returns an object with
     ``chat(messages, model=..., temperature=...) -> dict`` holding content, finish_reason,
     prompt_tokens, completion_tokens, total_tokens and optionally model and created. ``n_tasks``
-    tasks call the model at the same time, each one request after the other.
+    tasks call the model at the same time, each one request after the other. ``metadata``, a string, goes
+    to the client beside the messages where it isn't null (say, an id for the provider's logs); requests
+    that differ in it are calls of their own.
     """
-    keyed = requests.select(*key, messages.alias("messages")).withColumn("request_hash", F.sha2(F.to_json("messages"), 256))
-    distinct = keyed.select("request_hash", "messages").dropDuplicates(["request_hash"]).repartition(n_tasks)
+    about = F.lit(None).cast("string") if metadata is None else metadata
+    keyed = requests.select(*key, messages.alias("messages"), about.alias("metadata"))
+    asked = F.to_json("messages") if metadata is None else F.to_json(F.struct("messages", "metadata"))
+    keyed = keyed.withColumn("request_hash", F.sha2(asked, 256))
+    distinct = keyed.select("request_hash", "messages", "metadata").dropDuplicates(["request_hash"]).repartition(n_tasks)
     replies = distinct.mapInArrow(_caller(client_factory, model, temperature), REPLY_SCHEMA)
     return keyed.select(*key, "request_hash").join(replies, "request_hash").drop("request_hash")
