@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators import extract as X
-from tabulon.operators import analytics, entities, files, layout, learn, replies, search, similar
+from tabulon.operators import analytics, entities, files, layout, learn, replies, search, similar, subtotals
 from tabulon.plans.ingest import ITEM_COLUMNS, PROJECT_COLUMNS, SECTION_COLUMNS, IngestRun
 from tabulon.session import run_dir
 from tabulon.sources import items_csv
@@ -120,6 +120,12 @@ def heading_merge(spark: SparkSession, root: str) -> DataFrame:
     return IngestRun(spark, root).merged.select(*X.EXTRACT_COLUMNS)
 
 
+def subtotal_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every subtotal stated in the bills, against the item totals above it."""
+    run = IngestRun(spark, root)
+    return subtotals.subtotal_check(run.body, run.resolved)
+
+
 def item_cost_gate(spark: SparkSession, root: str) -> DataFrame:
     return IngestRun(spark, root).cost_gate
 
