@@ -53,6 +53,28 @@ def open_members(dealt: DataFrame, partners: Callable[[np.ndarray, int, np.ndarr
     return _sorted(dealt).select("key", "block", "node", "root", "values").mapInArrow(find, _MEMBER)
 
 
+def alike_members(dealt: DataFrame, furthest: int) -> DataFrame:
+    """The dealt rows (``key, block, node, root, bits``) that may be similar to one of another root: whose
+    64-bit sketches differ in ``furthest`` bits at most."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, runs in _runs(batches):
+            if not runs:
+                continue
+            ends = np.repeat([j for _, j in runs], [j - i for i, j in runs])
+            roots, bits = table["root"].to_numpy(), table["bits"].to_numpy().view(np.uint64)
+            wanted = np.zeros(len(ends), bool)
+            # All rows are compared with the next of their block, then with the one after it, and so on.
+            rows, step = np.arange(len(ends)), 1
+            while len(rows := rows[rows + step < ends[rows]]):
+                near = rows[(np.bitwise_count(bits[rows] ^ bits[rows + step]) <= furthest) & (roots[rows] != roots[rows + step])]
+                wanted[near] = wanted[near + step] = True
+                step += 1
+            yield from table.select(["key", "block", "node", "root"]).take(pa.array(np.flatnonzero(wanted))).to_batches()
+
+    return _sorted(dealt).select("key", "block", "node", "root", "bits").mapInArrow(find, _MEMBER)
+
+
 def joined_roots(sets: list[np.ndarray], roots: np.ndarray, similar: int) -> list[tuple[int, int]]:
     """Pairs of roots that similar sets join, no more than it takes to connect them. Every two sets with
     different roots are compared, by counting the elements that a set shares with all others."""

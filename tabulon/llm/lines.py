@@ -5,8 +5,10 @@ a band are compared on their full sets; linked lines form components, of which o
 (by document key, then position) stays. Shorter lines have too few runs for that and count as copies
 only if they are equal. Equal lines are one node throughout; lines without a word always stay.
 
-Two searches find the links. The first compares each line with one line of its buckets and joins most
-that belong together. The second compares all lines of different components that share a bucket.
+Two searches find the links. The first compares each line with the first line of each of its buckets and
+joins most that belong together. The second compares all lines of different components that share a bucket.
+Most lines that meet in a bucket do so by chance. A sketch of 64 bits travels with the band keys and tells
+them apart, so that texts are fetched and compared for the few lines that may be near copies.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulon.llm.blocks import open_members, root_links
+from tabulon.llm.blocks import alike_members, root_links
 from tabulon.llm.components import connected_components
 from tabulon.llm.hashing import char_shingle_set, distinct, mix, run_hashes
 from tabulon.llm.near_duplicates import _dealt_by_root
@@ -28,11 +30,11 @@ SHINGLE = 5
 #: at the border with a chance of 99.5 %, and of 99.999 % at 90 %.
 SIMILAR = 80
 BANDS, ROWS = 10, 4
-#: Share of equal values below which two lines are not compared further: over four standard deviations
-#: below the border.
-POSSIBLE = 0.5
+#: Differing bits of two lines' sketches beyond which they are not compared further. Of pairs at the border
+#: two in ten thousand differ in more, of lines that meet by chance 98 %.
+DIFFERENT_BITS = 18
 
-_LINES = "array<struct<line:int,node:bigint,values:binary,line_text:string>>"
+_LINES = "array<struct<line:int,node:bigint,values:binary,bits:bigint,line_text:string>>"
 #: Pairs compared at a time.
 _PAIRS = 2048
 
@@ -64,10 +66,16 @@ def _signatures(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return nodes.view(np.int64), (mix(values) >> np.uint64(48)).astype(np.uint16)
 
 
+def _sketches(signatures: np.ndarray) -> np.ndarray:
+    """64 bits of each signature: the lowest of every value and the second lowest of the first ones."""
+    bits = np.concatenate([signatures & 1, signatures[:, : 64 - BANDS * ROWS] >> 1 & 1], 1)
+    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)[:, 0]
+
+
 def _signed(texts: pa.Array) -> pa.Array:
     """The lines with a word of each text: position, key, and for the first of equal long lines of the
-    batch also signature and text."""
-    sizes, lines, nodes, values, kept = [0], [], [], [], []
+    batch also signature, sketch and text."""
+    sizes, lines, nodes, values, sketches, kept = [0], [], [], [], [], []
     seen: set[int] = set()
     for text in texts:
         parts = (text.as_py() or "").split("\n")
@@ -75,20 +83,23 @@ def _signed(texts: pa.Array) -> pa.Array:
         ends = np.cumsum([len(part) + 1 for part in parts]) - 1
         starts = np.append(0, ends[:-1] + 1)
         long = np.flatnonzero(ends - starts >= SHORTEST)
-        keys = dict(zip(long.tolist(), zip(*_signatures(codes, starts[long], ends[long]), strict=True), strict=True)) if len(long) else {}
+        keys = {}
+        if len(long):
+            found, signatures = _signatures(codes, starts[long], ends[long])
+            keys = dict(zip(long.tolist(), zip(found, signatures, _sketches(signatures), strict=True), strict=True))
         for i, part in enumerate(parts):
             if not part.strip(" \t\n\v\f\r"):
                 continue
-            node, signature = keys.get(i, (None, None))
+            node, signature, sketch = keys.get(i, (None, None, None))
             if node is None:
                 node = int(mix(np.array([len(part)], np.uint64) + np.bitwise_xor.reduce(char_shingle_set(part, len(part))))[0].astype(np.int64))
             new = signature is not None and node not in seen
             seen.add(node)
             lines.append(i), nodes.append(node)
-            values.append(signature.tobytes() if new else None), kept.append(part if new else None)
+            values.append(signature.tobytes() if new else None), sketches.append(sketch if new else None), kept.append(part if new else None)
         sizes.append(len(lines))
-    columns = [pa.array(lines, pa.int32()), pa.array(nodes, pa.int64()), pa.array(values, pa.binary()), pa.array(kept, pa.string())]
-    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(columns, names=["line", "node", "values", "line_text"]))
+    columns = [pa.array(lines, pa.int32()), pa.array(nodes, pa.int64()), pa.array(values, pa.binary()), pa.array(sketches, pa.int64()), pa.array(kept, pa.string())]
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(columns, names=["line", "node", "values", "bits", "line_text"]))
 
 
 def _run_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,19 +125,6 @@ def _is_link(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(found))
 
 
-def _open_rows(signatures: np.ndarray, key: int, roots: np.ndarray) -> np.ndarray:
-    """Positions of the lines that may be similar to one of another root. Lines of the commonest root are
-    not compared with one another."""
-    values = signatures.view(np.uint16)
-    kinds, counts = np.unique(roots, return_counts=True)
-    wanted = np.zeros(len(roots), bool)
-    for i in np.flatnonzero(roots != kinds[counts.argmax()]):
-        near = (roots != roots[i]) & ((values == values[i]).mean(1) >= POSSIBLE)
-        wanted |= near
-        wanted[i] |= near.any()
-    return np.flatnonzero(wanted)
-
-
 def _split_by(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among a few, and all others, told apart by a bit table of a fixed
     128 kB; so only the first need a shuffle to be joined. Null keys are among the others."""
@@ -141,34 +139,52 @@ def _split_by(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, Dat
 
 
 def _line_groups(signed: DataFrame, folder: str) -> DataFrame:
-    """``node, root`` of the long lines that may have near copies; those of one root belong together."""
+    """``node, root`` of the long lines that have near copies; those of one root belong together."""
     spark = signed.sparkSession
-    long = signed.filter("values is not null").select("node", "values", "line_text")
+    long = signed.filter("values is not null")
     # A band's key is made of its values alone, so that the bands need not be stored.
     band = lambda i: F.xxhash64(F.substring("values", 2 * ROWS * i + 1, 2 * ROWS), F.lit(i))
-    bucket = Window.partitionBy("key")
-    bands = long.select("node", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("key"))
-    met = bands.select("key", "node", F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last"))
-    met.filter("first != last").groupBy("key", "node").agg(F.min("first").alias("first")).write.parquet(f"{folder}/met")
+    bands = long.select("node", "bits", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("key"))
+    bucket = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = bands.select(
+        "key",
+        "node",
+        "bits",
+        F.first("node").over(bucket).alias("other"),
+        F.first("bits").over(bucket).alias("other_bits"),
+        F.last("node").over(bucket).alias("last"),
+        (F.count("*").over(bucket) > 2).alias("several"),
+    )
+    met.filter("other != last").drop("last").distinct().write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
 
-    # Only a line that is the first of a bucket can be another's partner.
-    partners = met.groupBy("node").agg(F.min("first").alias("other"), F.bool_or(F.col("first") == F.col("node")).alias("leads"))
-    once = long.join(partners, "node").dropDuplicates(["node"])
-    once.write.option("compression", "zstd").parquet(f"{folder}/involved")
-    involved = spark.read.parquet(f"{folder}/involved")
-    pairs = involved.filter("node != other").select("node", "other", F.col("line_text").alias("x"))
-    links = pairs.join(involved.filter("leads").select(F.col("node").alias("other"), F.col("line_text").alias("y")), "other").filter(F.arrow_udf(_is_link, "boolean")("x", "y"))
-    roots = connected_components(links, "node", "other")
-    involved.select("node", "values").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).write.parquet(f"{folder}/groups")
+    def with_texts(rows: DataFrame, name: str) -> DataFrame:
+        """``node`` and ``line_text`` of the rows' lines, as written."""
+        wanted = rows.select("node").distinct()
+        texts = _split_by(long.select("node", "line_text"), wanted, "node")[0].join(wanted, "node").dropDuplicates(["node"])
+        texts.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= DIFFERENT_BITS
+    met.filter((F.col("node") != F.col("other")) & alike).select("node", "other").distinct().write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    texts = with_texts(pairs.select("node").union(pairs.select("other")), "texts")
+    compared = pairs.join(texts.withColumnRenamed("line_text", "x"), "node").join(texts.toDF("other", "y"), "other")
+    connected_components(compared.filter(F.arrow_udf(_is_link, "boolean")("x", "y")), "node", "other").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
 
-    dealt = _dealt_by_root(met.select("key", "node").join(groups.select("node", "root"), "node")).join(groups.select("node", "values"), "node")
-    open_members(dealt, _open_rows).write.parquet(f"{folder}/open")
-    rest = spark.read.parquet(f"{folder}/open").join(involved.select("node", F.col("line_text").alias("content")), "node")
+    # A bucket of two lines is settled by now.
+    members = met.filter("several").select("key", "node", "bits").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    alike_members(_dealt_by_root(members), DIFFERENT_BITS).write.parquet(f"{folder}/open")
+    rest = spark.read.parquet(f"{folder}/open")
+    rest = rest.join(with_texts(rest, "open-texts").withColumnRenamed("line_text", "content"), "node")
     late = root_links(rest, SIMILAR, lambda text: char_shingle_set(text.as_py(), SHINGLE))
     wider = connected_components(late).select(F.col("node").alias("root"), F.col("root").alias("wider"))
-    return groups.select("node", "root").join(wider, "root", "left").select("node", F.coalesce("wider", "root").alias("root"))
+    wider.write.parquet(f"{folder}/wider")
+    wider = spark.read.parquet(f"{folder}/wider")
+    joined = groups.join(wider, "root", "left").select("node", F.coalesce("wider", "root").alias("root"))
+    single = wider.join(groups.select(F.col("node").alias("root")), "root", "left_anti").select(F.col("root").alias("node"), F.col("wider").alias("root"))
+    return joined.union(single)
 
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

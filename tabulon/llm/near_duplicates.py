@@ -173,7 +173,7 @@ def _open_rows(short: np.ndarray, key: int, roots: np.ndarray) -> np.ndarray:
 
 
 def _dealt_by_root(members: DataFrame) -> DataFrame:
-    """Members (``key``, ``node``, ``root``) of the buckets with several roots, dealt into blocks so that
+    """Members (``key``, ``node``, ``root`` and further columns) of the buckets with several roots, dealt into blocks so that
     every two with different roots meet in one.
 
     A bucket's commonest root and its other members are cut into parts of ``BLOCK`` each; a block is
@@ -193,7 +193,7 @@ def _dealt_by_root(members: DataFrame) -> DataFrame:
         lambda x: F.when((x < m) | (x - m < F.col("part")), F.col("part") * width + x).when(x - m > F.col("part"), (x - m) * width + m + F.col("part")),
     )
     blocks = F.when(F.col("root") == F.col("main"), inside).otherwise(F.array_compact(outside))
-    return members.join(buckets, "key").withColumn("part", part).select("key", "node", "root", F.explode(blocks).alias("block"))
+    return members.join(buckets, "key").withColumn("part", part).select(*members.columns, F.explode(blocks).alias("block"))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
