@@ -13,6 +13,8 @@ them apart, so that texts are fetched and compared for the few lines that may be
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -35,8 +37,8 @@ BANDS, ROWS = 10, 4
 DIFFERENT_BITS = 18
 
 _LINES = "array<struct<line:int,node:bigint,values:binary,bits:bigint,line_text:string>>"
-#: Pairs compared at a time.
-_PAIRS = 2048
+#: Pairs compared, and characters signed, at a time.
+_PAIRS, _CODES = 2048, 1 << 14
 
 
 def _signatures(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,29 +77,35 @@ def _sketches(signatures: np.ndarray) -> np.ndarray:
 def _signed(texts: pa.Array) -> pa.Array:
     """The lines with a word of each text: position, key, and for the first of equal long lines of the
     batch also signature, sketch and text."""
+    split = [(text or "").split("\n") for text in texts.to_pylist()]
     sizes, lines, nodes, values, sketches, kept = [0], [], [], [], [], []
     seen: set[int] = set()
-    for text in texts:
-        parts = (text.as_py() or "").split("\n")
-        codes = np.frombuffer("\n".join(parts).encode("utf-32-le", "replace"), dtype=np.uint32)
-        ends = np.cumsum([len(part) + 1 for part in parts]) - 1
-        starts = np.append(0, ends[:-1] + 1)
-        long = np.flatnonzero(ends - starts >= SHORTEST)
-        keys = {}
-        if len(long):
-            found, signatures = _signatures(codes, starts[long], ends[long])
-            keys = dict(zip(long.tolist(), zip(found, signatures, _sketches(signatures), strict=True), strict=True))
-        for i, part in enumerate(parts):
-            if not part.strip(" \t\n\v\f\r"):
-                continue
-            node, signature, sketch = keys.get(i, (None, None, None))
-            if node is None:
-                node = int(mix(np.array([len(part)], np.uint64) + np.bitwise_xor.reduce(char_shingle_set(part, len(part))))[0].astype(np.int64))
-            new = signature is not None and node not in seen
-            seen.add(node)
-            lines.append(i), nodes.append(node)
-            values.append(signature.tobytes() if new else None), sketches.append(sketch if new else None), kept.append(part if new else None)
-        sizes.append(len(lines))
+    first, n_codes = 0, 0
+    for last, parts in enumerate(split, 1):
+        n_codes += sum(map(len, parts))
+        if n_codes < _CODES and last < len(split):
+            continue
+        # The lines of many short texts are signed together.
+        long = [part for parts in split[first:last] for part in parts if len(part) >= SHORTEST]
+        found = iter(())
+        if long:
+            codes = np.frombuffer("".join(long).encode("utf-32-le", "replace"), dtype=np.uint32)
+            ends = np.cumsum([len(part) for part in long])
+            keys, signatures = _signatures(codes, np.append(0, ends[:-1]), ends)
+            found = zip(keys.tolist(), signatures, _sketches(signatures).tolist(), strict=True)
+        for parts in split[first:last]:
+            for i, part in enumerate(parts):
+                node, signature, sketch = next(found) if len(part) >= SHORTEST else (None, None, None)
+                if not part.strip(" \t\n\v\f\r"):
+                    continue
+                if node is None:
+                    node = int.from_bytes(blake2b(part.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+                new = signature is not None and node not in seen
+                seen.add(node)
+                lines.append(i), nodes.append(node)
+                values.append(signature.tobytes() if new else None), sketches.append(sketch if new else None), kept.append(part if new else None)
+            sizes.append(len(lines))
+        first, n_codes = last, 0
     columns = [pa.array(lines, pa.int32()), pa.array(nodes, pa.int64()), pa.array(values, pa.binary()), pa.array(sketches, pa.int64()), pa.array(kept, pa.string())]
     return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(columns, names=["line", "node", "values", "bits", "line_text"]))
 

@@ -5,13 +5,16 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabulon.llm import bpe
+from tabulon.llm import lines as ln
 from tabulon.llm import near_duplicates as nd
+from tabulon.llm.blocks import alike_members
 from tabulon.llm.components import connected_components
 from tabulon.llm.lines import SHINGLE, SHORTEST, drop_repeated_lines
 from tabulon.llm.near_duplicates import near_duplicates
@@ -144,6 +147,33 @@ def test_lines_match_brute_force(spark):
         assert set(keys) == {min(holders[kind])} and (len(keys) == 1 or set(keys) == {repeated})
 
 
+def test_lines_signed_alone_and_together_agree(monkeypatch):
+    rng = random.Random(5)
+    texts = ["\n".join("".join(rng.choices("abcde fgh", k=rng.choice([0, 3, 39, 40, 41, 300]))) for _ in range(6)) for _ in range(30)]
+    texts[3:3] = [None, "", "\n\n", "\ud55c\uae00 " * 30, "x" * 5000]
+    alone = [ln._signed(pa.array([text], pa.string()))[0].as_py() for text in texts]
+    for size in (1, 500, 1 << 14):
+        monkeypatch.setattr(ln, "_CODES", size)
+        together = ln._signed(pa.array(texts, pa.string())).to_pylist()
+        assert [[(x["line"], x["node"]) for x in row] for row in together] == [[(x["line"], x["node"]) for x in row] for row in alone]
+        signed = {x["node"]: x for row in alone for x in row if x["values"]}
+        found = [x for row in together for x in row if x["values"]]
+        assert sorted(x["node"] for x in found) == sorted(signed)
+        assert all((x["values"], x["bits"], x["line_text"]) == tuple(signed[x["node"]][c] for c in ("values", "bits", "line_text")) for x in found)
+
+
+def test_alike_members_match_brute_force(spark):
+    rng = random.Random(6)
+    base = [rng.getrandbits(64) for _ in range(5)]
+    rows = []
+    for node in range(300):
+        bits = rng.choice(base) ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(24)))
+        rows.append((rng.randrange(8), rng.randrange(2), node, rng.randrange(6), bits - (bits >> 63 << 64)))
+    found = alike_members(spark.createDataFrame(rows, "key long, block int, node long, root long, bits long"), 18)
+    near = lambda a, b: a[:2] == b[:2] and a[3] != b[3] and bin((a[4] ^ b[4]) & (2**64 - 1)).count("1") <= 18
+    assert sorted(r.node for r in found.collect()) == [a[2] for a in rows if any(near(a, b) for b in rows)]
+
+
 def test_rows_that_share_an_id_keep_their_own_text(spark):
     rows = [(1, sentence(21, 30), 1), (5, sentence(21, 30), 1), (5, sentence(22, 30), 1), (7, sentence(23, 40), 1), (7, sentence(23, 40) + " end", 1)]
     docs = spark.createDataFrame(rows, DOCUMENT)
