@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators import extract as X
-from tabulon.operators import analytics, entities, files, layout, learn, replies, search, similar, subtotals
+from tabulon.operators import analytics, benchmark, entities, estimates, files, layout, learn, replies, search, similar, subtotals
 from tabulon.plans.ingest import ITEM_COLUMNS, PROJECT_COLUMNS, SECTION_COLUMNS, IngestRun
 from tabulon.session import run_dir
 from tabulon.sources import items_csv
@@ -197,6 +197,18 @@ def reject_counts(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_
     return IngestRun(spark, root, run_ts=run_ts).reject_counts()
 
 
+def ingest_options_compare(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """What each workbook would load if numbered rows counted as items or thousands separators were read."""
+    return IngestRun(spark, root, run_ts=run_ts).compare_options(run_dir(spark, "options"))
+
+
+def unpriced_item_estimate(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Items rejected for want of a valid total, with an estimate from the most similar loaded items."""
+    run = IngestRun(spark, root, run_ts=run_ts)
+    run.materialize(run_dir(spark, "estimates"))
+    return estimates.unpriced_item_estimate(run.gated, run.item_rows)
+
+
 def boq_ingest(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Batch ingest with the model's layouts; returns the items target."""
     out = IngestRun(spark, root, run_ts=run_ts).run(run_dir(spark, "ingest"))
@@ -341,6 +353,11 @@ def unit_rate_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return analytics.unit_rate_quantiles_approx(items_csv_scan(spark, root))
 
 
+def project_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Each project's cost against the same quantities at the usual rates of other projects."""
+    return benchmark.project_benchmark(items_csv_scan(spark, root))
+
+
 def distinct_descriptions_approx(spark: SparkSession, root: str) -> DataFrame:
     return analytics.distinct_descriptions_approx(items_csv_scan(spark, root))
 

@@ -135,21 +135,29 @@ def item_extract(body: DataFrame, keep: list[str] = ()) -> DataFrame:
         .select(*EXTRACT_COLUMNS, *keep)
 
 
-def heading_rows(extracted: DataFrame) -> DataFrame:
+#: What makes a row an item, by its number: "letter" wants a letter of any script at the start,
+#: "numbered" any letter or digit, so that rows numbered 1.1 or (a) are items too.
+ITEM_RULES = {
+    "letter": starts_with_letter,
+    "numbered": lambda number: F.coalesce(F.col(number).rlike(r"[\p{L}\p{N}]"), F.lit(False)),
+}
+
+
+def heading_rows(extracted: DataFrame, item_rule: str = "letter") -> DataFrame:
     """The rows that heading_merge folds into others."""
-    return extracted.where(~starts_with_letter("item_number")).select(*ROW_KEY)
+    return extracted.where(~ITEM_RULES[item_rule]("item_number")).select(*ROW_KEY)
 
 
-def heading_merge(extracted: DataFrame) -> DataFrame:
+def heading_merge(extracted: DataFrame, item_rule: str = "letter") -> DataFrame:
     """Fold each run of heading rows into the descriptions of the items after it; drop headings.
 
-    A row is an item when its number starts with a letter of any script. A run is a stretch of
+    ``item_rule`` (see ITEM_RULES) tells items from headings. A run is a stretch of
     headings with the items after it, numbered by a running count of run starts. Each run's
     non-empty heading texts are joined once, whatever its length, and then given to its items.
     Items before any heading keep their text; an all-empty run clears the prefix.
     """
     by_row = Window.partitionBy(*SHEET_KEY).orderBy("row_idx")
-    is_item = starts_with_letter("item_number")
+    is_item = ITEM_RULES[item_rule]("item_number")
     marked = (
         extracted.withColumn("is_item", is_item)
         .withColumn("run_start", (~F.col("is_item") & F.coalesce(F.lag("is_item").over(by_row), F.lit(True))).cast("int"))
@@ -173,6 +181,11 @@ def heading_merge(extracted: DataFrame) -> DataFrame:
     return with_prefix.withColumn("description", merged).select(*EXTRACT_COLUMNS, *keep)
 
 
+def without_separators(merged: DataFrame) -> DataFrame:
+    """Quantities and rates without commas, so that '1,200' is read as 1200."""
+    return merged.withColumns({c: F.replace(c, F.lit(","), F.lit("")) for c in ("quantity", "unit_rate")})
+
+
 GATE_RESULT_COLUMNS = [*ROW_KEY, "accepted", "reason", "total_value"]
 
 

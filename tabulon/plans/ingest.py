@@ -51,13 +51,19 @@ class IngestRun:
 
     def __init__(self, spark: SparkSession, root: str, layouts: str = "model",
                  run_ts: dt.datetime | None = None, tables: Tables | None = None,
-                 events: DataFrame | None = None):
+                 events: DataFrame | None = None, item_rule: str = "letter", thousands: bool = False):
+        """``item_rule`` tells items from headings (extract.ITEM_RULES); ``thousands`` reads commas in
+        quantities and rates as thousands separators instead of taking such numbers as 0."""
         if layouts not in ("model", "rules"):
             raise ValueError("layouts must be 'model' or 'rules'")
+        if item_rule not in X.ITEM_RULES:
+            raise ValueError(f"item_rule must be one of {', '.join(X.ITEM_RULES)}")
         self.spark = spark
         self.tables = tables or Tables(spark, root)
         self.mode = layouts
         self.run_ts = run_ts
+        self.item_rule = item_rule
+        self.thousands = thousands
         self._events = events
 
     # ---- files and paths -------------------------------------------------------------------
@@ -164,11 +170,11 @@ class IngestRun:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return X.heading_merge(self.extracted)
+        return X.heading_merge(self.extracted, self.item_rule)
 
     @cached_property
     def gated(self) -> DataFrame:
-        return X.with_cost_gate(self.merged)
+        return X.with_cost_gate(X.without_separators(self.merged) if self.thousands else self.merged)
 
     @cached_property
     def cost_gate(self) -> DataFrame:
@@ -276,7 +282,7 @@ class IngestRun:
         """Every extracted row and section that does not load, with the stage and reason that stopped
         it. Heading rows count as lost rows too: their text lives on in the items below them.
         Sections have no row_idx."""
-        headings = X.heading_rows(self.extracted).select(*ROW_KEY, F.lit("heading_merge").alias("stage"), F.lit("heading").alias("reason"))
+        headings = X.heading_rows(self.extracted, self.item_rule).select(*ROW_KEY, F.lit("heading_merge").alias("stage"), F.lit("heading").alias("reason"))
         gate = self.gated.where(~F.col("accepted")).select(*ROW_KEY, F.lit("cost_gate").alias("stage"), "reason")
         schema = self.checked.where(~F.col("valid")).select(
             *ROW_KEY, F.lit("schema").alias("stage"), F.array_join("violations", ",").alias("reason"))
@@ -370,6 +376,32 @@ class IngestRun:
         return out.select("file_path", F.col("n_merged").cast("bigint").alias("n_merged"),
                           *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in cols])
 
+    def compare_options(self, folder: str) -> DataFrame:
+        """Per workbook what loads under each combination of item rule and thousands separators: number of
+        items, their stated total, and quantity times rate, rounded per item. The cells are read once:
+        layouts, extracted rows and section keys are written under ``folder`` and shared by all
+        combinations. Workbooks that load nothing have zeros."""
+        shared = {name: write_table(getattr(self, name), os.path.join(folder, name)) for name in ("extracted", "section_candidates", "parent_projects")}
+        priced = F.round(F.col("quantity") * F.col("unit_rate"), 2)
+        total = lambda value: F.sum(value).cast("decimal(38,2)")
+        loaded = None
+        for rule in X.ITEM_RULES:
+            for thousands in (False, True):
+                run = IngestRun(self.spark, "", self.mode, self.run_ts, self.tables, self._events, rule, thousands)
+                run.__dict__.update(shared)
+                sums = run.item_rows.groupBy("file_path").agg(
+                    F.count(F.lit(1)).alias("n_items"), total("total_cost").alias("total_cost"), total(priced).alias("priced_cost"))
+                sums = sums.select("file_path", F.lit(rule).alias("item_rule"), F.lit(thousands).alias("thousands"), "n_items", "total_cost", "priced_cost")
+                loaded = sums if loaded is None else loaded.unionByName(sums)
+        options = F.array(*[F.struct(F.lit(r).alias("item_rule"), F.lit(t).alias("thousands")) for r in X.ITEM_RULES for t in (False, True)])
+        zero = F.lit(0).cast("decimal(38,2)")
+        return (
+            self.paths.where("status = 'ok'").select("file_path", F.inline(options))
+            .join(loaded, ["file_path", "item_rule", "thousands"], "left")
+            .select("file_path", "item_rule", "thousands", F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
+                    F.coalesce("total_cost", zero).alias("total_cost"), F.coalesce("priced_cost", zero).alias("priced_cost"))
+        )
+
     # ---- the whole job ---------------------------------------------------------------------
     def materialize(self, folder: str) -> None:
         """Write the run's layouts, gated items and item ledger under ``folder`` and use the
