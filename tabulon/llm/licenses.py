@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.spans import NOT_WORD, bind, lower_ascii, match_spans, with_computed, words
+from tabulon.llm.spans import NOT_WORD, lower_ascii, match_spans, outermost, with_computed, words
 
 #: Phrases whose places are always reported, and their labels.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
@@ -226,17 +226,11 @@ def scan_licenses(texts: DataFrame, text: str = "text") -> DataFrame:
             ),
         )
     )
-    inside = lambda a, b: (b["start"] <= a["start"]) & (a["end"] <= b["end"])
-    longer = lambda a, b: (b["end"] - b["start"]) > (a["end"] - a["start"])
-    kept = bind(
-        hits,
-        lambda all: F.filter(all, lambda a: ~F.exists(all, lambda b: inside(a, b) & (longer(a, b) | (b["rank"] < a["rank"])))),
-    )
     place, found = "array<struct<word:int,label:string>>", "array<struct<start:int,end:int,rank:int,label:string,sure:double>>"
     return with_computed(
         out,
         {
             "phrases": F.coalesce(_phrase_places(F.col("_tokens")), F.array()).cast(place),
-            "detections": F.coalesce(F.sort_array(kept), F.array()).cast(found),
+            "detections": F.coalesce(outermost(hits), F.array()).cast(found),
         },
     ).drop("_low", "_tokens", "_plain")

@@ -19,22 +19,67 @@ def match_spans(text: Column, pattern: Column | str) -> Column:
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     clean = F.replace(text, F.lit(_MARK), F.lit("\u0002"))
-    parts = F.split(F.regexp_replace(clean, pattern, F.lit(f"{_MARK}$0{_MARK}")), _MARK, -1)
-    found = "array<struct<start:int,end:int,match:string>>"
-
-    def step(seen: Column, part: Column) -> Column:
-        end = seen["at"] + F.length(part)
-        here = F.array(F.struct(seen["at"].alias("start"), end.alias("end"), part.alias("match")))
-        return F.struct(
-            end.alias("at"),
-            (~seen["inside"]).alias("inside"),
-            F.when(seen["inside"], F.concat(seen["found"], here)).otherwise(seen["found"]).alias("found"),
-        )
-
-    start = F.struct(
-        F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(found).alias("found")
-    )
-    return F.aggregate(parts, start, step, lambda seen: seen["found"])
+    pieces = F.split(F.regexp_replace(clean, pattern, F.lit(f"{_MARK}$0{_MARK}")), _MARK, -1)
+
+    def matches(parts: Column, start: Column) -> Column:
+        """The matches among alternating gaps and matches, of which the first begins at ``start``."""
+
+        def step(seen: Column, part: Column) -> Column:
+            end = seen["at"] + F.length(part)
+            here = F.array(F.struct(seen["at"].alias("start"), end.alias("end"), part.alias("match")))
+            return F.struct(
+                end.alias("at"),
+                (~seen["inside"]).alias("inside"),
+                F.when(seen["inside"], F.concat(seen["found"], here)).otherwise(seen["found"]).alias("found"),
+            )
+
+        none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+        first = F.struct(start.alias("at"), F.lit(False).alias("inside"), none.alias("found"))
+        return F.aggregate(parts, first, step, lambda seen: seen["found"])
+
+    return bind(pieces, lambda parts: F.when(F.size(parts) <= _BLOCK, matches(parts, F.lit(0))).otherwise(
+        F.flatten(_in_blocks(parts, F.lit(0), lambda at, block: at + F.length(F.array_join(block, "")), matches))))
+
+
+#: Longer arrays are folded in blocks of about the square root of their length: appending to an array
+#: copies it, which would take time quadratic in the number of matches. Blocks have an even length, so that
+#: each begins with a gap.
+_BLOCK = 64
+
+
+def _in_blocks(
+    items: Column, start: Column, fold: Callable[[Column, Column], Column], use: Callable[[Column, Column], Column]
+) -> Column:
+    """``use(block, state)`` for each block of an array; the state is ``start`` folded over all blocks before."""
+    width = (2 * F.ceil(F.sqrt(F.size(items)))).cast("int")
+
+    def over(blocks: Column) -> Column:
+        states = F.aggregate(
+            blocks, F.array(start), lambda seen, block: F.concat(seen, F.array(fold(F.element_at(seen, -1), block))))
+        return bind(states, lambda known: F.transform(blocks, lambda block, i: use(block, F.get(known, i))))
+
+    cut = bind(width, lambda w: F.transform(F.sequence(F.lit(0), ((F.size(items) - 1) / w).cast("int")), lambda i: F.slice(items, i * w + 1, w)))
+    return bind(cut, over)
+
+
+def outermost(spans: Column) -> Column:
+    """Spans that do not lie inside another one, in order. Of equal spans the one with the least rank stays.
+
+    ``spans`` are structs with ``start``, ``end`` and ``rank``, null for null. Whatever holds a span comes
+    before it when longer spans go first, so a span stays if it ends beyond all before it.
+    """
+    first = lambda a, b: F.when(a["start"] != b["start"], F.when(a["start"] < b["start"], -1).otherwise(1)).when(
+        a["end"] != b["end"], F.when(a["end"] > b["end"], -1).otherwise(1)).otherwise(F.sign(a["rank"] - b["rank"]).cast("int"))
+
+    def reach(at: Column, block: Column) -> Column:
+        return F.greatest(at, F.array_max(F.transform(block, lambda span: span["end"])))
+
+    def kept(block: Column, before: Column) -> Column:
+        ends = F.transform(block, lambda span: span["end"])
+        return bind(ends, lambda all: F.filter(
+            block, lambda span, i: span["end"] > F.greatest(before, F.coalesce(F.array_max(F.slice(all, F.lit(1), i)), F.lit(-1)))))
+
+    return bind(F.array_sort(spans, first), lambda all: F.when(F.size(all) > 0, F.flatten(_in_blocks(all, F.lit(-1), reach, kept))).otherwise(all))
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
