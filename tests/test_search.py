@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tabulon.operators import search
 
@@ -79,3 +80,20 @@ def test_batch_health_threshold(spark):
     out = {r.batch_id: r for r in search.batch_health(
         spark.createDataFrame(rows, "run_id string, batch_id long, id string, succeeded boolean")).collect()}
     assert out[0].batch_ok and not out[1].batch_ok and not out[0].run_ok
+
+
+def test_same_hits_whatever_the_blocks(spark, monkeypatch):
+    probes = spark.createDataFrame([(1, "concrete pipe", 2), (2, "trench pipe slab", 3), (3, "concrete", 1), (4, "slab", 0)],
+                                   "query_id long, query_text string, top_k int")
+    searches = (search.keyword_search, lambda d, p: search.vector_topk(d, p, DIM), lambda d, p: search.vector_ann(d, p, DIM))
+    whole = [sorted(f(_docs(spark), probes).collect()) for f in searches]
+    monkeypatch.setattr(search, "BLOCK_WORDS", 4)
+    assert [sorted(f(_docs(spark), probes).collect()) for f in searches] == whole
+    assert all(len(hits) == 6 for hits in whole)
+
+
+def test_a_block_passes_on_only_the_best_hits():
+    postings = pa.table({"id": [f"d{i}" for i in range(9, -1, -1)], "word": ["pipe"] * 10, "weight": [1.0] * 9 + [2.0]})
+    asked = pa.table({"query_id": [7], "top_k": [3], "word": ["pipe"], "factor": [0.5], "seed": [True]})
+    hits = search._block_hits(postings, asked).to_pylist()
+    assert [(h["id"], h["score"]) for h in hits] == [("d0", 1.0), ("d1", 0.5), ("d2", 0.5)]
