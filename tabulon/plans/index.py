@@ -67,11 +67,18 @@ def _token_vectors(texts: DataFrame, dim: int) -> DataFrame:
     )
 
 
+def with_vectors(rows: DataFrame, vectors: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with their vectors. Vectors take little room in files and up to a thousand times as much in
+    memory, so by file size Spark would take them for a small table and send all of them to every executor by
+    way of the driver. They are shuffled instead, and only the rows are held in memory or sorted."""
+    return rows.hint("shuffle_hash").join(vectors, key, how)
+
+
 def reembed_index(index: DataFrame, encoder: Encoder, dim: int, folder: str) -> DataFrame:
     """Move an index to another encoder: a new snapshot with new vectors and all other columns as they
     were, written under ``folder``. ``failed`` beside it lists the documents without a usable vector."""
     vectors = write_table(encode_texts(index, encoder, dim), os.path.join(folder, "vectors"))
-    moved = index.drop("content_vector", "embed_ok").join(vectors, TEXT, "left").select(*DOCUMENT_COLUMNS)
+    moved = with_vectors(index.drop("content_vector", "embed_ok"), vectors, TEXT, "left").select(*DOCUMENT_COLUMNS)
     snapshot = write_table(moved, os.path.join(folder, "snapshot"))
     write_table(snapshot.where("not embed_ok").select("id", "item_id", TEXT), os.path.join(folder, "failed"))
     return snapshot
@@ -93,7 +100,7 @@ def refresh_index(index: DataFrame, embeddable: DataFrame, dim: int, folder: str
     texts = documents.select(TEXT).distinct()
     # One stored document stands for all that share its text; only the vectors of these are read on.
     stored = index.where("embed_ok").groupBy(TEXT).agg(F.min("id").alias("id")).join(texts, TEXT, "left_semi")
-    known = index.select("id", "content_vector").join(stored, "id").select(TEXT, "content_vector", F.lit(True).alias("embed_ok"), F.lit(False).alias("encoded"))
+    known = with_vectors(stored, index.select("id", "content_vector"), "id").select(TEXT, "content_vector", F.lit(True).alias("embed_ok"), F.lit(False).alias("encoded"))
     missing = texts.join(stored, TEXT, "left_anti")
     fresh = _token_vectors(missing, dim) if encoder is None else encode_texts(missing, encoder, dim)
     fresh = write_table(fresh, os.path.join(folder, "vectors")).withColumn("encoded", F.lit(True))
@@ -103,8 +110,8 @@ def refresh_index(index: DataFrame, embeddable: DataFrame, dim: int, folder: str
         .when(F.col("before").eqNullSafe(F.struct(*fields, "embed_ok")), "kept").otherwise("changed")
     )
     refreshed = (
-        documents.join(before, "id", "left").join(known.unionByName(fresh), TEXT)
+        with_vectors(documents.join(before, "id", "left"), known.unionByName(fresh), TEXT)
         .select(*DOCUMENT_COLUMNS, action.alias("action"), "encoded")
     )
-    write_table(index.select("id").join(documents, "id", "left_anti"), os.path.join(folder, "deleted"))
+    write_table(index.select("id").join(documents.select("id"), "id", "left_anti"), os.path.join(folder, "deleted"))
     return write_table(refreshed, os.path.join(folder, "snapshot"))

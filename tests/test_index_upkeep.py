@@ -50,3 +50,14 @@ def test_refresh_encodes_only_new_texts(spark, tmp_path):
     with pytest.raises(ValueError):
         refresh_index(out, export.limit(0), 8, str(tmp_path / "c"))
     assert not (tmp_path / "c").exists()
+
+
+def test_vectors_are_not_broadcast(spark):
+    from tabulon.plans.index import with_vectors
+
+    vectors = spark.createDataFrame([("a", [0.0, 1.0]), ("b", [1.0, 0.0])], "id string, content_vector array<double>").localCheckpoint()
+    rows = spark.createDataFrame([("a",), ("a",), ("c",)], "id string").localCheckpoint()
+    joined = with_vectors(rows, vectors, "id", "left")
+    assert sorted((r.id, r.content_vector) for r in joined.where("id = 'a'").collect()) == [("a", [0.0, 1.0])] * 2
+    assert joined.count() == 3
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
