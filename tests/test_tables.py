@@ -39,3 +39,11 @@ def test_sheet_preview_lines(spark, root):
         starts = re.findall(r"(?:^|\n)(\d+)\t", r.preview)
         assert r.n_lines <= 20 and (r.preview == "") == (r.n_lines == 0)
         assert [int(s) for s in starts][: r.n_lines] == list(range(r.n_lines))
+
+
+def test_partitioned_tables_have_few_files(spark, tmp_path):
+    from tabulon.sources.targets import write_table
+
+    rows = spark.range(400).selectExpr("id", "concat('k', id % 5) AS key").repartition(8)
+    assert write_table(rows, str(tmp_path / "t"), ["key"]).count() == 400
+    assert len(list((tmp_path / "t").glob("key=*/*.parquet"))) < 5 + 8
