@@ -64,3 +64,12 @@ def test_rule_layout_finds_same_items(spark, tmp_tables):
     rows = sorted(run.normalized.collect(), key=lambda r: r.source_row)
     assert [r.item_number for r in rows] == ["A", "B", "E", "F"]
     assert rows[0].description == "EARTHWORKS Excavate to reduce levels not exceeding 2 m"
+
+
+def test_items_start_from_written_rows(spark, tmp_tables):
+    """Steps after the extraction read its written rows, however many of them a report needs, not the cells."""
+    run = _run(spark, tmp_tables, run_ts=T0)
+    for rows in (run.merged, run.rejects, run.sheet_report(), run.item_rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "collect_list(struct(col_idx" not in plan and "col_description" not in plan
+    assert any("/extracted/" in path for path in run.merged.inputFiles())
