@@ -30,6 +30,8 @@ ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded pieces, and pairs of tokens, that a worker remembers before it starts afresh.
 PIECES, PAIRS = 400_000, 1_000_000
+#: Tokens whose bytes are looked up at a time.
+DECODED = 1 << 16
 INFINITY = float("inf")
 #: Stands for the token before the first one.
 START = -1
@@ -171,11 +173,15 @@ class ByteDecoder:
         """One binary value for each run ``ids[offsets[i]:offsets[i + 1]]``."""
         sizes = self._sizes[ids]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        moves = np.repeat(self._starts[ids] - ends[:-1], sizes)
-        data = self._bytes[moves + np.arange(ends[-1])]
+        data = np.empty(ends[-1], dtype=np.uint8)
+        # Each byte's place takes eight bytes, so the places of a whole batch would need far more memory than its texts.
+        for i in range(0, len(ids), DECODED):
+            part, begins = sizes[i : i + DECODED], ends[i : i + DECODED + 1]
+            moves = np.repeat(self._starts[ids[i : i + DECODED]] - begins[:-1], part)
+            data[begins[0] : begins[-1]] = self._bytes[moves + np.arange(begins[0], begins[-1])]
         bounds = ends[offsets].astype(np.int64)
         return pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data.tobytes())]
+            pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         ).cast(pa.binary())
 
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -268,3 +269,16 @@ def test_copies_of_a_page_keep_their_text(spark):
 def test_longest_common_lines():
     assert shared_lines(list("abcbd"), list("xbcbz")) == {1, 2, 3}
     assert shared_lines([], list("a")) == set()
+
+
+def test_decoding_needs_little_more_memory_than_the_ids():
+    lines = b"\n".join(base64.b64encode(bytes([i]) * 8) + b" %d" % i for i in range(256))
+    ids = np.arange(1_000_000) % 256
+    decoder = bpe.ByteDecoder(lines)
+    tracemalloc.start()
+    texts = decoder.decode(ids, np.array([0, 3, 3, len(ids)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000  # 8 MB of text, 8 MB for each array of a number per id
+    assert [len(t) for t in texts.to_pylist()] == [24, 0, 8 * (len(ids) - 3)]
+    assert texts[0].as_py() == bytes(8) + bytes([1]) * 8 + bytes([2]) * 8
