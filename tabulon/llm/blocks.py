@@ -53,26 +53,46 @@ def open_members(dealt: DataFrame, partners: Callable[[np.ndarray, int, np.ndarr
     return _sorted(dealt).select("key", "block", "node", "root", "values").mapInArrow(find, _MEMBER)
 
 
+def unpacked(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The 16-bit values of signatures of one length, a row each."""
+    values = np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16)
+    return values.reshape(len(signatures), -1) if len(signatures) else values.reshape(0, 1)
+
+
 def alike_members(dealt: DataFrame, furthest: int) -> DataFrame:
     """The dealt rows (``key, block, node, root, bits``) that may be similar to one of another root: whose
     64-bit sketches differ in ``furthest`` bits at most."""
+    return _members(dealt, "bits", lambda bits: bits.to_numpy().view(np.uint64), lambda a, b: np.bitwise_count(a ^ b) <= furthest)
+
+
+def agreeing_members(dealt: DataFrame, fewest: int) -> DataFrame:
+    """The dealt rows (``key, block, node, root, values``) that may be similar to one of another root: whose
+    signatures have ``fewest`` values in common at least."""
+    return _members(dealt, "values", unpacked, lambda a, b: (a == b).sum(1) >= fewest)
+
+
+def _members(
+    dealt: DataFrame, column: str, as_array: Callable[[pa.ChunkedArray], np.ndarray], alike: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """The dealt rows that are alike, by a column, to one of another root in their block."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, runs in _runs(batches):
             if not runs:
                 continue
             ends = np.repeat([j for _, j in runs], [j - i for i, j in runs])
-            roots, bits = table["root"].to_numpy(), table["bits"].to_numpy().view(np.uint64)
+            roots, values = table["root"].to_numpy(), as_array(table[column])
             wanted = np.zeros(len(ends), bool)
             # All rows are compared with the next of their block, then with the one after it, and so on.
             rows, step = np.arange(len(ends)), 1
             while len(rows := rows[rows + step < ends[rows]]):
-                near = rows[(np.bitwise_count(bits[rows] ^ bits[rows + step]) <= furthest) & (roots[rows] != roots[rows + step])]
+                apart = rows[roots[rows] != roots[rows + step]]
+                near = apart[alike(values[apart], values[apart + step])]
                 wanted[near] = wanted[near + step] = True
                 step += 1
             yield from table.select(["key", "block", "node", "root"]).take(pa.array(np.flatnonzero(wanted))).to_batches()
 
-    return _sorted(dealt).select("key", "block", "node", "root", "bits").mapInArrow(find, _MEMBER)
+    return _sorted(dealt).select("key", "block", "node", "root", column).mapInArrow(find, _MEMBER)
 
 
 def joined_roots(sets: list[np.ndarray], roots: np.ndarray, similar: int) -> list[tuple[int, int]]:

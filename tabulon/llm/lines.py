@@ -7,12 +7,14 @@ only if they are equal. Equal lines are one node throughout; lines without a wor
 
 Two searches find the links. The first compares each line with the first line of each of its buckets and
 joins most that belong together. The second compares all lines of different components that share a bucket.
-Most lines that meet in a bucket do so by chance. A sketch of 64 bits travels with the band keys and tells
-them apart, so that texts are fetched and compared for the few lines that may be near copies.
+Most lines that meet in a bucket do so by chance, and the more lines there are, the more of these meetings
+each has. A sketch of 64 bits travels with the band keys and tells most of them apart, whole signatures the
+others, so that texts are fetched and compared only for lines that may be near copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulon.llm.blocks import alike_members, root_links
+from tabulon.llm.blocks import agreeing_members, alike_members, root_links, unpacked
 from tabulon.llm.components import connected_components
 from tabulon.llm.hashing import char_shingle_set, distinct, mix, run_hashes
 from tabulon.llm.near_duplicates import _dealt_by_root
@@ -35,6 +37,8 @@ BANDS, ROWS = 10, 4
 #: Differing bits of two lines' sketches beyond which they are not compared further. Of pairs at the border
 #: two in ten thousand differ in more, of lines that meet by chance 98 %.
 DIFFERENT_BITS = 18
+#: Equal values of two signatures below which lines are not compared further: half of them.
+EQUAL_VALUES = BANDS * ROWS // 2
 
 _LINES = "array<struct<line:int,node:bigint,values:binary,bits:bigint,line_text:string>>"
 #: Pairs compared, and characters signed, at a time.
@@ -122,6 +126,10 @@ def _run_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.bincount((runs & np.uint64(_PAIRS - 1)).astype(np.int64), minlength=len(texts))
 
 
+def _may_link(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array((unpacked(a) == unpacked(b)).sum(1) >= EQUAL_VALUES)
+
+
 def _is_link(a: pa.Array, b: pa.Array) -> pa.Array:
     found = [np.empty(0, bool)]
     for i in range(0, len(a), _PAIRS):
@@ -134,9 +142,10 @@ def _is_link(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _split_by(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be among a few, and all others, told apart by a bit table of a fixed
-    128 kB; so only the first need a shuffle to be joined. Null keys are among the others."""
-    slots = 1 << 20
+    """The rows whose key may be among a few, and all others, told apart by a bit table of
+    128 kB, or up to 2 MB for many keys; so only the first need a shuffle to be joined. Null keys are
+    among the others."""
+    slots = 1 << min(max((4 * few.count()).bit_length(), 20), 24)
     slot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(slots)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)))
     word = F.shiftright(slot, 6)
@@ -166,26 +175,33 @@ def _line_groups(signed: DataFrame, folder: str) -> DataFrame:
     met.filter("other != last").drop("last").distinct().write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
 
-    def with_texts(rows: DataFrame, name: str) -> DataFrame:
-        """``node`` and ``line_text`` of the rows' lines, as written."""
-        wanted = rows.select("node").distinct()
-        texts = _split_by(long.select("node", "line_text"), wanted, "node")[0].join(wanted, "node").dropDuplicates(["node"])
-        texts.write.parquet(f"{folder}/{name}")
+    def fetched(nodes: DataFrame, column: str, name: str) -> DataFrame:
+        """``node`` and a column of some lines, as written."""
+        among = _split_by(long.select("node", column), nodes, "node")[0]
+        among.join(nodes.distinct(), "node").dropDuplicates(["node"]).write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def compared(pairs: DataFrame, column: str, name: str, test: Callable[[pa.Array, pa.Array], pa.Array]) -> DataFrame:
+        """The pairs whose lines pass a test on a column."""
+        found = fetched(pairs.select("node").union(pairs.select("other")), column, name)
+        both = pairs.join(found.toDF("node", "x"), "node").join(found.toDF("other", "y"), "other")
+        return both.filter(F.arrow_udf(test, "boolean")("x", "y")).select("node", "other")
+
     alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= DIFFERENT_BITS
     met.filter((F.col("node") != F.col("other")) & alike).select("node", "other").distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    texts = with_texts(pairs.select("node").union(pairs.select("other")), "texts")
-    compared = pairs.join(texts.withColumnRenamed("line_text", "x"), "node").join(texts.toDF("other", "y"), "other")
-    connected_components(compared.filter(F.arrow_udf(_is_link, "boolean")("x", "y")), "node", "other").write.parquet(f"{folder}/groups")
+    compared(spark.read.parquet(f"{folder}/pairs"), "values", "signatures", _may_link).write.parquet(f"{folder}/near")
+    links = compared(spark.read.parquet(f"{folder}/near"), "line_text", "texts", _is_link)
+    connected_components(links, "node", "other").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
 
     # A bucket of two lines is settled by now.
     members = met.filter("several").select("key", "node", "bits").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    alike_members(_dealt_by_root(members), DIFFERENT_BITS).write.parquet(f"{folder}/open")
+    alike_members(_dealt_by_root(members), DIFFERENT_BITS).write.parquet(f"{folder}/met-again")
+    rest = spark.read.parquet(f"{folder}/met-again")
+    rest = rest.join(fetched(rest.select("node"), "values", "open-signatures"), "node")
+    agreeing_members(rest, EQUAL_VALUES).write.parquet(f"{folder}/open")
     rest = spark.read.parquet(f"{folder}/open")
-    rest = rest.join(with_texts(rest, "open-texts").withColumnRenamed("line_text", "content"), "node")
+    rest = rest.join(fetched(rest.select("node"), "line_text", "open-texts").withColumnRenamed("line_text", "content"), "node")
     late = root_links(rest, SIMILAR, lambda text: char_shingle_set(text.as_py(), SHINGLE))
     wider = connected_components(late).select(F.col("node").alias("root"), F.col("root").alias("wider"))
     wider.write.parquet(f"{folder}/wider")

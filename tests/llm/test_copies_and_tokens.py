@@ -15,7 +15,7 @@ import corpus_pipeline
 from tabulon.llm import bpe
 from tabulon.llm import lines as ln
 from tabulon.llm import near_duplicates as nd
-from tabulon.llm.blocks import alike_members
+from tabulon.llm.blocks import agreeing_members, alike_members
 from tabulon.llm.components import connected_components
 from tabulon.llm.lines import SHINGLE, SHORTEST, drop_repeated_lines
 from tabulon.llm.near_duplicates import near_duplicates
@@ -175,6 +175,33 @@ def test_alike_members_match_brute_force(spark):
     assert sorted(r.node for r in found.collect()) == [a[2] for a in rows if any(near(a, b) for b in rows)]
 
 
+def test_agreeing_members_match_brute_force(spark):
+    rng = np.random.default_rng(7)
+    base = rng.integers(0, 2**16, (5, 40), dtype=np.uint16)
+    rows = []
+    for node in range(300):
+        values = np.where(rng.random(40) < rng.random(), base[rng.integers(5)], rng.integers(0, 2**16, 40, dtype=np.uint16))
+        rows.append((int(rng.integers(8)), int(rng.integers(2)), node, int(rng.integers(6)), values.astype(np.uint16).tobytes()))
+    found = agreeing_members(spark.createDataFrame(rows, "key long, block int, node long, root long, values binary"), 20)
+    equal = lambda a, b: sum(a[4][i : i + 2] == b[4][i : i + 2] for i in range(0, 80, 2))
+    wanted = [a[2] for a in rows if any(a[:2] == b[:2] and a[3] != b[3] and equal(a, b) >= 20 for b in rows)]
+    assert 0 < len(wanted) < 300 and sorted(r.node for r in found.collect()) == wanted
+
+
+def test_lines_that_share_a_bucket_by_chance_are_not_fetched(spark, tmp_path):
+    # Three signatures with one band in common and sketches that happen to be equal, and two near copies.
+    rng = np.random.default_rng(8)
+    values = rng.integers(0, 2**16, (5, 40), dtype=np.uint16)
+    values[:3, :4], values[4, :36] = values[0, :4], values[3, :36]
+    texts = [sentence(31 + i, 30) for i in range(4)]
+    rows = [(i, v.tobytes(), 0, text) for i, (v, text) in enumerate(zip(values, [*texts, texts[3] + "x"], strict=True))]
+    signed = spark.createDataFrame(rows, "node long, values binary, bits long, line_text string")
+    groups = ln._line_groups(signed, str(tmp_path)).collect()
+    assert sorted((r.node, r.root) for r in groups) == [(3, 3), (4, 3)]
+    fetched = [r.node for name in ("texts", "open-texts") for r in spark.read.parquet(f"{tmp_path}/{name}").collect()]
+    assert sorted(fetched) == [3, 4]
+
+
 def test_rows_that_share_an_id_keep_their_own_text(spark):
     rows = [(1, sentence(21, 30), 1), (5, sentence(21, 30), 1), (5, sentence(22, 30), 1), (7, sentence(23, 40), 1), (7, sentence(23, 40) + " end", 1)]
     docs = spark.createDataFrame(rows, DOCUMENT)
