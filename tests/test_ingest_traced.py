@@ -73,3 +73,10 @@ def test_items_start_from_written_rows(spark, tmp_tables):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert "collect_list(struct(col_idx" not in plan and "col_description" not in plan
     assert any("/extracted/" in path for path in run.merged.inputFiles())
+
+
+def test_no_table_is_sent_whole_to_every_task(spark, tmp_tables):
+    """Tables of files, sheets and projects grow with the input, however small their files are."""
+    run = _run(spark, tmp_tables, run_ts=T0)
+    for rows in (run.project_rows, run.section_rows, run.item_rows, run.rejects, run.sheet_report(), run.file_report(), run.reject_counts()):
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
